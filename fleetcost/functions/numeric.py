@@ -55,7 +55,11 @@ def divide(numerator, denominator) -> Column:
     """
     num = _col(numerator).cast("double")
     den = _col(denominator).cast("double")
-    on_zero = F.when(num > 0, F.lit(POS_INF)).when(num < 0, F.lit(NEG_INF)).otherwise(F.lit(float("nan")))
+    # Spark orders NaN above every number, so NaN is tested before the sign.
+    on_zero = (F.when(num.isNull(), F.lit(None).cast("double"))
+                .when(F.isnan(num) | (num == 0), F.lit(float("nan")))
+                .when(num > 0, F.lit(POS_INF))
+                .otherwise(F.lit(NEG_INF)))
     return F.when(den == 0, on_zero).otherwise(num / den)
 
 
