@@ -75,3 +75,14 @@ def mismatches(actual: list[tuple], expected: list[tuple], ordered: bool = False
             if len(out) >= limit:
                 break
     return out
+
+
+def plan_text(df, mode: str = "formatted") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        df.explain(mode)
+    return buffer.getvalue()
