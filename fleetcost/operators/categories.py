@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.operators.joins import attach_dimension
+from fleetcost.operators.joins import attach_dimension, small_tables
 from fleetcost.operators.ordering import positions
+from fleetcost.session import ensure_checkpoint_dir
 
 
 def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -31,12 +32,16 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def encode_categories(df: DataFrame, codes: Mapping[str, str], levels: DataFrame | None = None) -> DataFrame:
     """Add an integer code column per category column: ``codes`` maps a column to the name
     of its code column. NULL values get NULL codes. Each level table is joined as a small
-    dimension (broadcast when proven small, salted otherwise)."""
+    dimension (broadcast when proven small, salted otherwise). Computed levels are
+    checkpointed once, so the input is scanned once for them however many columns are coded."""
     if levels is None:
-        levels = category_levels(df, list(codes))
+        ensure_checkpoint_dir(df.sparkSession)
+        levels = category_levels(df, list(codes)).checkpoint()
+    lookups = {column: levels.where(F.col("column_name") == F.lit(column))
+                             .select(F.col("level").alias(column), F.col("level_no").alias(code))
+               for column, code in codes.items()}
+    small = small_tables(lookups)
     out = df
-    for column, code in codes.items():
-        lookup = (levels.where(F.col("column_name") == F.lit(column))
-                        .select(F.col("level").alias(column), F.col("level_no").alias(code)))
-        out = attach_dimension(out, lookup, column, how="left")
+    for column, lookup in lookups.items():
+        out = attach_dimension(out, lookup, column, how="left", small=small[column])
     return out.select(*df.columns, *codes.values())

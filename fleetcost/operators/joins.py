@@ -9,7 +9,8 @@ task after an executor loss sends every row to the same place again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,21 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def small_tables(frames: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, bool]:
+    """For each named DataFrame, whether it has at most ``max_rows`` rows, all checked in a
+    single Spark job that reads at most ``max_rows + 1`` rows (and no columns) of each.
+    Streaming frames are never reported small."""
+    static = {name: df for name, df in frames.items() if not df.isStreaming}
+    result = {name: False for name in frames}
+    if not static:
+        return result
+    parts = [df.select(F.lit(name).alias("_table")).limit(max_rows + 1) for name, df in static.items()]
+    union = reduce(lambda a, b: a.unionByName(b), parts)
+    counts = {r["_table"]: r["_rows"] for r in union.groupBy("_table").agg(F.count(F.lit(1)).alias("_rows")).collect()}
+    result.update({name: counts.get(name, 0) <= max_rows for name in static})
+    return result
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it is proven small, else ``df`` unchanged."""
     if not df.isStreaming and has_at_most(df, max_rows):
@@ -57,10 +73,16 @@ def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
 def attach_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                      hot_keys: int = DEFAULT_HOT_KEYS,
-                     salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                     salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                     small: bool | None = None) -> DataFrame:
     """Join a fact to a dimension with a unique ``key``: broadcast when the dimension is
-    proven small, a salted shuffle join otherwise (a plain one for streaming facts)."""
-    if has_at_most(dim, max_broadcast_rows):
+    proven small, a salted shuffle join otherwise (a plain one for streaming facts).
+
+    ``small`` passes the result of an earlier size check (see ``small_tables``); without it
+    the dimension's size is checked here."""
+    if small is None:
+        small = has_at_most(dim, max_broadcast_rows)
+    if small:
         return fact.join(F.broadcast(dim), key, how)
     if fact.isStreaming:
         return fact.join(dim, key, how)

@@ -21,8 +21,9 @@ def with_change(df: DataFrame, value: str, order: str, partition: Sequence[str]
     """
     w = Window.partitionBy(*partition).orderBy(F.col(order).asc_nulls_last()) if partition \
         else Window.orderBy(F.col(order).asc_nulls_last())
-    previous = F.lag(F.col(value)).over(w)
-    return df.withColumn(out, zero_if_missing(percent_change(F.col(value), previous, base)))
+    staged = df.withColumn("_previous", F.lag(F.col(value)).over(w))
+    change = zero_if_missing(percent_change(F.col(value), F.col("_previous"), base))
+    return staged.withColumn(out, change).drop("_previous")
 
 
 def partition_total(value: str, parent: Sequence[str]):

@@ -38,12 +38,17 @@ def cost_breakdown(service: DataFrame, child: str, year: int | None = None, cent
     else:
         raise ValueError(f"center must be 'median' or 'mean', not {center!r}")
     producer = Window.partitionBy("producer", "calendar_year")
-    return stats.select(
+    with_parent = stats.select(
+        *keys, "_k", "_center",
+        strict_window_sum_rounded("_k", producer).alias("_producer_k"),
+        strict_window_mean("_center", producer).alias("_producer_center"),
+    )
+    return with_parent.select(
         "producer", child, "calendar_year",
         F.col("_k").alias(f"service_cost_{child}_k"),
         F.col("_center").alias(f"mean_service_cost_{child}"),
-        strict_window_sum_rounded("_k", producer).alias("service_cost_producer_k"),
-        r_round(strict_window_mean("_center", producer), 1).alias("mean_service_cost_producer"),
+        F.col("_producer_k").alias("service_cost_producer_k"),
+        r_round("_producer_center", 1).alias("mean_service_cost_producer"),
     )
 
 

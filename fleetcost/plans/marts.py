@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.text import (FUEL_TYPE_RECODES, SERVICE_TYPE_RECODES, month_label, recode,
                                       strip_whitespace)
-from fleetcost.operators.joins import attach_dimension, existence_join
+from fleetcost.operators.joins import attach_dimension, small_tables
 from fleetcost.schemas import CALENDAR_MONTHS_COLUMNS, RENTAL_INCOME_COLUMNS, SERVICE_EVENTS_COLUMNS
 from fleetcost.sources.tables import column_bounds
 
@@ -88,9 +88,10 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
     types = dim_service_type.select(
         "service_type_id", recode("service_type_name", SERVICE_TYPE_RECODES).alias("service_type_name"))
     cars = clean_car_dimension(dim_car)
-    joined = attach_dimension(facts, calendar, "service_date_id")
-    joined = attach_dimension(joined, types, "service_type_id")
-    joined = attach_dimension(joined, cars, "car_id")
+    small = small_tables({"calendar": calendar, "types": types, "cars": cars})
+    joined = attach_dimension(facts, calendar, "service_date_id", small=small["calendar"])
+    joined = attach_dimension(joined, types, "service_type_id", small=small["types"])
+    joined = attach_dimension(joined, cars, "car_id", small=small["cars"])
     return joined.select(*SERVICE_EVENTS_COLUMNS)
 
 
@@ -112,14 +113,16 @@ def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: Data
     rentals = fact_rental.select("rental_date_id", "car_id", "rental_amount", "payment_deadline")
     if payment_years is not None:
         rentals = rentals.where(_deadline_filter(payment_years))
-    rentals = existence_join(rentals, dim_calendar, "rental_date_id", "date_id")
+    days = dim_calendar.select(F.col("date_id").alias("rental_date_id"))
     cars = dim_car.select(
         "car_id",
         strip_whitespace("producer").alias("producer"),
         strip_whitespace("model").alias("model"),
         "production_year",
     )
-    joined = attach_dimension(rentals, cars, "car_id")
+    small = small_tables({"days": days, "cars": cars})
+    rentals = rentals.join(F.broadcast(days) if small["days"] else days, "rental_date_id", "left_semi")
+    joined = attach_dimension(rentals, cars, "car_id", small=small["cars"])
     year = F.year("payment_deadline")
     month = F.month("payment_deadline")
     return joined.select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.operators.joins import attach_dimension
+from fleetcost.operators.joins import attach_dimension, small_tables
 
 SERVICE_COLUMNS = ["service_date_id", "service_type_id", "car_id", "service_cost"]
 RENTAL_COLUMNS = ["rental_date_id", "car_id", "rental_amount", "payment_deadline"]
@@ -24,18 +24,22 @@ def _key_flags(dim: DataFrame, dim_key: str, fact_key: str, flag: str) -> DataFr
 def flag_service_matches(fact_service: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,
                          dim_car: DataFrame) -> DataFrame:
     """Fact rows with ``_date_ok``, ``_type_ok`` and ``_car_ok`` (TRUE or NULL)."""
-    flagged = attach_dimension(fact_service, _key_flags(dim_calendar, "date_id", "service_date_id", "_date_ok"),
-                               "service_date_id", how="left")
-    flagged = attach_dimension(flagged, _key_flags(dim_service_type, "service_type_id", "service_type_id",
-                                                   "_type_ok"), "service_type_id", how="left")
-    return attach_dimension(flagged, _key_flags(dim_car, "car_id", "car_id", "_car_ok"), "car_id", how="left")
+    keys = {"date": _key_flags(dim_calendar, "date_id", "service_date_id", "_date_ok"),
+            "type": _key_flags(dim_service_type, "service_type_id", "service_type_id", "_type_ok"),
+            "car": _key_flags(dim_car, "car_id", "car_id", "_car_ok")}
+    small = small_tables(keys)
+    flagged = attach_dimension(fact_service, keys["date"], "service_date_id", how="left", small=small["date"])
+    flagged = attach_dimension(flagged, keys["type"], "service_type_id", how="left", small=small["type"])
+    return attach_dimension(flagged, keys["car"], "car_id", how="left", small=small["car"])
 
 
 def flag_rental_matches(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame) -> DataFrame:
     """Fact rows with ``_date_ok`` and ``_car_ok`` (TRUE or NULL)."""
-    flagged = attach_dimension(fact_rental, _key_flags(dim_calendar, "date_id", "rental_date_id", "_date_ok"),
-                               "rental_date_id", how="left")
-    return attach_dimension(flagged, _key_flags(dim_car, "car_id", "car_id", "_car_ok"), "car_id", how="left")
+    keys = {"date": _key_flags(dim_calendar, "date_id", "rental_date_id", "_date_ok"),
+            "car": _key_flags(dim_car, "car_id", "car_id", "_car_ok")}
+    small = small_tables(keys)
+    flagged = attach_dimension(fact_rental, keys["date"], "rental_date_id", how="left", small=small["date"])
+    return attach_dimension(flagged, keys["car"], "car_id", how="left", small=small["car"])
 
 
 def service_quarantine(fact_service: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,

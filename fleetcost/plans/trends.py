@@ -138,9 +138,9 @@ def service_type_share(service: DataFrame) -> DataFrame:
     per-type costs; NULL if any of them is NULL)."""
     per_type = cost_trend_by(service, "service_type_name")
     year_total = strict_window_sum_rounded("service_cost_k", Window.partitionBy("calendar_year"))
-    return per_type.select(
+    return per_type.withColumn("_year_k", year_total).select(
         "calendar_year", "service_type_name", "service_cost_k",
-        percent_of(F.col("service_cost_k"), year_total).alias("share_pct"),
+        percent_of(F.col("service_cost_k"), F.col("_year_k")).alias("share_pct"),
     )
 
 

@@ -48,7 +48,15 @@ def range_slices(column: str, lower: int, upper: int, count: int) -> list[str]:
 
 
 class ParquetTables:
-    """The five warehouse tables stored as Parquet datasets ``<base>/<table>.parquet``."""
+    """The five warehouse tables stored as Parquet datasets ``<base>/<table>.parquet``.
+
+    The first read of a path checks the file schema against the declared one (a missing
+    column fails). When names and types agree, later reads pass the declared schema to the
+    reader, which skips re-reading file footers; otherwise the columns are cast on each read.
+    """
+
+    # (application id, path) -> True when the stored schema equals the declared one
+    _validated: dict[tuple[str, str], bool] = {}
 
     def __init__(self, spark: SparkSession, base_dir: str, layout: str = "{name}.parquet"):
         self.spark = spark
@@ -58,10 +66,25 @@ class ParquetTables:
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{self.layout.format(name=name)}"
 
+    def _load(self, name: str) -> DataFrame:
+        path, schema = self.path(name), TABLES[name]
+        key = (self.spark.sparkContext.applicationId, path)
+        exact = self._validated.get(key)
+        if exact is None:
+            stored = self.spark.read.parquet(path)
+            df = conform(stored, schema, name)
+            exact = [(f.name, f.dataType) for f in stored.schema.fields] == \
+                    [(f.name, f.dataType) for f in schema.fields]
+            self._validated[key] = exact
+            return df
+        if exact:
+            return self.spark.read.schema(schema).parquet(path)
+        return conform(self.spark.read.parquet(path), schema, name)
+
     def read(self, name: str, slices: Sequence[str] | None = None) -> DataFrame:
         """Read a table with its declared schema; ``slices`` reads it as a union of filtered
         scans, one per predicate (each pushed into the Parquet reader)."""
-        df = conform(self.spark.read.parquet(self.path(name)), TABLES[name], name)
+        df = self._load(name)
         if not slices:
             return df
         parts = [df.where(F.expr(p)) for p in slices]
