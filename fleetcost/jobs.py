@@ -257,6 +257,19 @@ def top_cars_by_producer(spark: SparkSession, tables_dir: str, year: int = CUR_Y
     return cars.top_cars_by_producer(_service(spark, tables_dir, [year]), year, n)
 
 
+def service_interval_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    service = marts.service_events(t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"),
+                                   t.read("dim_car"), keep_date=True)
+    return cars.service_interval_days(service)
+
+
+def car_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    income = marts.rental_income(t.read("fact_rental"), t.read("dim_calendar"), t.read("dim_car"), keep_car=True)
+    return cars.car_margin(_service(spark, tables_dir), income)
+
+
 # --- categories ----------------------------------------------------------------------------------
 
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:

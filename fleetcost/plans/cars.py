@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcost.functions.aggregates import strict_sum, thousands
@@ -118,3 +118,64 @@ def top_cars_by_producer(service: DataFrame, year: int, n: int = 3) -> DataFrame
     return ranked.select("producer", "car_rank", "car_id", "model", "fuel_type", "production_year", "cnt",
                          "total_service_cost_car", "mean_service_cost_car")
 
+
+
+def service_interval_days(service_with_dates: DataFrame) -> DataFrame:
+    """Per car and service type: events, distinct service days, first and last service day
+    and the mean, shortest and longest gap in days between consecutive service days (NULL
+    with a single day).
+
+    Events are first reduced to one row per (car, type, day) with map-side combining, so the
+    window that takes consecutive gaps holds at most one row per calendar day for a car,
+    however many events a pool car has.
+    """
+    days = (service_with_dates
+            .groupBy("car_id", "service_type_name", "service_date_id")
+            .agg(F.count(F.lit(1)).alias("_events"))
+            .withColumn("_day", F.to_date(F.col("service_date_id").cast("string"), "yyyyMMdd")))
+    order = Window.partitionBy("car_id", "service_type_name").orderBy("_day")
+    gaps = days.withColumn("_gap", F.datediff(F.col("_day"), F.lag("_day").over(order)))
+    return gaps.groupBy("car_id", "service_type_name").agg(
+        F.sum("_events").alias("services"),
+        F.count(F.lit(1)).alias("service_days"),
+        F.min("_day").alias("first_service"),
+        F.max("_day").alias("last_service"),
+        F.avg("_gap").alias("mean_gap_days"),
+        F.min("_gap").alias("min_gap_days"),
+        F.max("_gap").alias("max_gap_days"),
+    )
+
+
+def car_margin(service: DataFrame, income_with_cars: DataFrame) -> DataFrame:
+    """Per car and year: exact service cost and event count, exact rental income (by payment
+    year) and rental count, and the margin income - cost.
+
+    A car-year with events but no rentals has income 0 and the reverse cost 0; an unknown
+    cost or amount makes its figure and the margin NULL. Both facts are aggregated per car
+    and year before the full outer join, so the join pairs car-sized tables.
+    """
+    cost = service.groupBy("car_id", "calendar_year").agg(
+        F.first("producer").alias("_s_producer"), F.first("model").alias("_s_model"),
+        strict_sum("service_cost").cast("decimal(28,2)").alias("_cost"),
+        F.count(F.lit(1)).alias("services"),
+    )
+    income = (income_with_cars.where(F.col("payment_year").isNotNull())
+              .groupBy("car_id", F.col("payment_year").alias("calendar_year")).agg(
+                  F.first("producer").alias("_r_producer"), F.first("model").alias("_r_model"),
+                  strict_sum("rental_amount").cast("decimal(28,2)").alias("_income"),
+                  F.count(F.lit(1)).alias("rentals"),
+              ))
+    joined = cost.join(income, ["car_id", "calendar_year"], "full")
+    zero = F.lit(0).cast("decimal(28,2)")
+    service_cost = F.when(F.col("services").isNull(), zero).otherwise(F.col("_cost"))
+    rental_income = F.when(F.col("rentals").isNull(), zero).otherwise(F.col("_income"))
+    return joined.select(
+        "car_id", "calendar_year",
+        F.coalesce("_s_producer", "_r_producer").alias("producer"),
+        F.coalesce("_s_model", "_r_model").alias("model"),
+        service_cost.alias("service_cost"),
+        F.coalesce("services", F.lit(0).cast("long")).alias("services"),
+        rental_income.alias("rental_income"),
+        F.coalesce("rentals", F.lit(0).cast("long")).alias("rentals"),
+        (rental_income - service_cost).cast("decimal(28,2)").alias("margin"),
+    )

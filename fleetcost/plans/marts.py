@@ -61,7 +61,7 @@ def _year_filter(years: Iterable[int] | None) -> Column | None:
 
 
 def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,
-                   dim_car: DataFrame, years: Iterable[int] | None = None) -> DataFrame:
+                   dim_car: DataFrame, years: Iterable[int] | None = None, keep_date: bool = False) -> DataFrame:
     """The service mart: one row per service fact matching a calendar day, a service type
     and a car; repeated facts stay repeated and unmatched facts drop.
 
@@ -71,7 +71,7 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
 
     ``years`` restricts the mart to those calendar years. The restriction is applied to the
     calendar and, as the date-id range of the remaining days, to the fact scan itself, where
-    Parquet skips row groups outside it.
+    Parquet skips row groups outside it. ``keep_date`` appends the event's ``service_date_id``.
     """
     calendar = dim_calendar.select(
         F.col("date_id").alias("service_date_id"),
@@ -92,7 +92,7 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
     joined = attach_dimension(facts, calendar, "service_date_id", small=small["calendar"])
     joined = attach_dimension(joined, types, "service_type_id", small=small["types"])
     joined = attach_dimension(joined, cars, "car_id", small=small["cars"])
-    return joined.select(*SERVICE_EVENTS_COLUMNS)
+    return joined.select(*SERVICE_EVENTS_COLUMNS, *(["service_date_id"] if keep_date else []))
 
 
 def _deadline_filter(years: Iterable[int]) -> Column:
@@ -104,11 +104,12 @@ def _deadline_filter(years: Iterable[int]) -> Column:
 
 
 def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame,
-                  payment_years: Iterable[int] | None = None) -> DataFrame:
+                  payment_years: Iterable[int] | None = None, keep_car: bool = False) -> DataFrame:
     """The income mart: one row per rental whose start day is in the calendar and whose car
     exists, dated by its payment deadline (the calendar only filters).
 
     ``payment_years`` keeps rentals due in those years; it is pushed into the fact scan.
+    ``keep_car`` appends the rented ``car_id``.
     """
     rentals = fact_rental.select("rental_date_id", "car_id", "rental_amount", "payment_deadline")
     if payment_years is not None:
@@ -126,8 +127,8 @@ def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: Data
     year = F.year("payment_deadline")
     month = F.month("payment_deadline")
     return joined.select(
-        "rental_amount", "producer", "model", "production_year",
+        "car_id", "rental_amount", "producer", "model", "production_year",
         year.alias("payment_year"),
         month.alias("payment_month"),
         (year * 100 + month).alias("payment_year_month"),
-    ).select(*RENTAL_INCOME_COLUMNS)
+    ).select(*RENTAL_INCOME_COLUMNS, *(["car_id"] if keep_car else []))

@@ -64,7 +64,7 @@ service_events AS (
 
 RENTAL_INCOME_CTE = f"""
 rental_income AS (
-  SELECT r.rental_amount, {_strip('c.producer')} AS producer, {_strip('c.model')} AS model, c.production_year,
+  SELECT r.car_id, r.rental_amount, {_strip('c.producer')} AS producer, {_strip('c.model')} AS model, c.production_year,
          CAST(year(r.payment_deadline) AS INTEGER) AS payment_year,
          CAST(month(r.payment_deadline) AS INTEGER) AS payment_month,
          CAST(year(r.payment_deadline) * 100 + month(r.payment_deadline) AS INTEGER) AS payment_year_month
@@ -426,3 +426,36 @@ SELECT calendar_year_month, service_type_name, count(*) AS service_cnt,
 FROM service_events GROUP BY calendar_year_month, service_type_name"""
 
 FACT_SERVICE_SQL = "SELECT * FROM fact_service"
+
+SERVICE_INTERVAL_DAYS_SQL = f"""WITH
+events AS (
+  SELECT f.car_id, f.service_date_id,
+         CASE t.service_type_name WHEN 'tire change' THEN 'Tire change'
+                                  WHEN 'oil service' THEN 'Oil service'
+                                  ELSE t.service_type_name END AS service_type_name
+  FROM fact_service f
+  JOIN dim_calendar cal ON f.service_date_id = cal.date_id
+  JOIN dim_service_type t ON f.service_type_id = t.service_type_id
+  JOIN dim_car c ON c.car_id = f.car_id),
+days AS (SELECT car_id, service_type_name, service_date_id, count(*) AS events,
+                CAST(strptime(CAST(service_date_id AS VARCHAR), '%Y%m%d') AS DATE) AS day
+         FROM events GROUP BY car_id, service_type_name, service_date_id),
+gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY car_id, service_type_name ORDER BY day) AS gap FROM days)
+SELECT car_id, service_type_name, sum(events) AS services, count(*) AS service_days, min(day) AS first_service,
+       max(day) AS last_service, avg(gap) AS mean_gap_days, min(gap) AS min_gap_days, max(gap) AS max_gap_days
+FROM gaps GROUP BY car_id, service_type_name"""
+
+CAR_MARGIN_SQL = f"""WITH {SERVICE_EVENTS_CTE}, {RENTAL_INCOME_CTE},
+cost AS (SELECT car_id, calendar_year, any_value(producer) AS producer, any_value(model) AS model,
+                CAST({_strict_sum('service_cost')} AS DECIMAL(28,2)) AS cost, count(*) AS services
+         FROM service_events GROUP BY car_id, calendar_year),
+income AS (SELECT car_id, payment_year AS calendar_year, any_value(producer) AS producer, any_value(model) AS model,
+                  CAST({_strict_sum('rental_amount')} AS DECIMAL(28,2)) AS income, count(*) AS rentals
+           FROM rental_income WHERE payment_year IS NOT NULL GROUP BY car_id, payment_year),
+joined AS (
+  SELECT coalesce(c.car_id, i.car_id) AS car_id, coalesce(c.calendar_year, i.calendar_year) AS calendar_year,
+         coalesce(c.producer, i.producer) AS producer, coalesce(c.model, i.model) AS model,
+         CASE WHEN c.services IS NULL THEN 0 ELSE c.cost END AS service_cost, coalesce(c.services, 0) AS services,
+         CASE WHEN i.rentals IS NULL THEN 0 ELSE i.income END AS rental_income, coalesce(i.rentals, 0) AS rentals
+  FROM cost c FULL JOIN income i ON c.car_id = i.car_id AND c.calendar_year = i.calendar_year)
+SELECT *, CAST(rental_income - service_cost AS DECIMAL(28,2)) AS margin FROM joined"""

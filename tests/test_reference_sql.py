@@ -66,6 +66,8 @@ CASES = {
     "yearly_cost_stream": (jobs.yearly_cost_stream, sql.COST_TREND_SQL, False),
     "rental_income_stream": (jobs.rental_income_stream, sql.INCOME_BY_YEAR_SQL, False),
     "monthly_activity_stream": (jobs.monthly_activity_stream, sql.MONTHLY_ACTIVITY_STATE_SQL, False),
+    "service_interval_days": (jobs.service_interval_days, sql.SERVICE_INTERVAL_DAYS_SQL, False),
+    "car_margin": (jobs.car_margin, sql.CAR_MARGIN_SQL, False),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
