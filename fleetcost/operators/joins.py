@@ -51,11 +51,16 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
 
 def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                hot_keys: int = DEFAULT_HOT_KEYS, salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                hot_keys: int = DEFAULT_HOT_KEYS, salt_buckets: int = DEFAULT_SALT_BUCKETS,
+                key_source: DataFrame | None = None) -> DataFrame:
     """Shuffle join on ``key`` in which the fact's ``hot_keys`` most frequent keys are split
     over ``salt_buckets`` reducers. ``dim`` must have unique keys; its hot rows are
-    replicated once per bucket (at most ``hot_keys * salt_buckets`` extra rows)."""
-    hot = (fact.groupBy(key).count()
+    replicated once per bucket (at most ``hot_keys * salt_buckets`` extra rows).
+
+    Key frequencies are counted on ``key_source`` (default: ``fact``); passing the raw fact
+    table lets the count read one column instead of re-running the fact's upstream joins.
+    """
+    hot = ((key_source if key_source is not None else fact).groupBy(key).count()
                .orderBy(F.desc("count"), F.asc(key))
                .limit(hot_keys)
                .select(key, F.lit(True).alias("_hot")))
@@ -74,7 +79,7 @@ def attach_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inne
                      max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
                      hot_keys: int = DEFAULT_HOT_KEYS,
                      salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                     small: bool | None = None) -> DataFrame:
+                     small: bool | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """Join a fact to a dimension with a unique ``key``: broadcast when the dimension is
     proven small, a salted shuffle join otherwise (a plain one for streaming facts).
 
@@ -86,7 +91,7 @@ def attach_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inne
         return fact.join(F.broadcast(dim), key, how)
     if fact.isStreaming:
         return fact.join(dim, key, how)
-    return salted_join(fact, dim, key, how, hot_keys, salt_buckets)
+    return salted_join(fact, dim, key, how, hot_keys, salt_buckets, key_source)
 
 
 def existence_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

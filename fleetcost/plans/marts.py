@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.text import (FUEL_TYPE_RECODES, SERVICE_TYPE_RECODES, month_label, recode,
                                       strip_whitespace)
-from fleetcost.operators.joins import attach_dimension, small_tables
+from fleetcost.operators.joins import DEFAULT_BROADCAST_ROWS, attach_dimension, small_tables
 from fleetcost.schemas import CALENDAR_MONTHS_COLUMNS, RENTAL_INCOME_COLUMNS, SERVICE_EVENTS_COLUMNS
 from fleetcost.sources.tables import column_bounds
 
@@ -61,7 +61,8 @@ def _year_filter(years: Iterable[int] | None) -> Column | None:
 
 
 def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,
-                   dim_car: DataFrame, years: Iterable[int] | None = None, keep_date: bool = False) -> DataFrame:
+                   dim_car: DataFrame, years: Iterable[int] | None = None, keep_date: bool = False,
+                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The service mart: one row per service fact matching a calendar day, a service type
     and a car; repeated facts stay repeated and unmatched facts drop.
 
@@ -72,6 +73,7 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
     ``years`` restricts the mart to those calendar years. The restriction is applied to the
     calendar and, as the date-id range of the remaining days, to the fact scan itself, where
     Parquet skips row groups outside it. ``keep_date`` appends the event's ``service_date_id``.
+    Dimensions with more than ``max_broadcast_rows`` rows are joined by salted shuffle joins.
     """
     calendar = dim_calendar.select(
         F.col("date_id").alias("service_date_id"),
@@ -88,10 +90,12 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
     types = dim_service_type.select(
         "service_type_id", recode("service_type_name", SERVICE_TYPE_RECODES).alias("service_type_name"))
     cars = clean_car_dimension(dim_car)
-    small = small_tables({"calendar": calendar, "types": types, "cars": cars})
-    joined = attach_dimension(facts, calendar, "service_date_id", small=small["calendar"])
-    joined = attach_dimension(joined, types, "service_type_id", small=small["types"])
-    joined = attach_dimension(joined, cars, "car_id", small=small["cars"])
+    small = small_tables({"calendar": calendar, "types": types, "cars": cars}, max_broadcast_rows)
+    joined = attach_dimension(facts, calendar, "service_date_id", small=small["calendar"],
+                              key_source=facts.select("service_date_id"))
+    joined = attach_dimension(joined, types, "service_type_id", small=small["types"],
+                              key_source=facts.select("service_type_id"))
+    joined = attach_dimension(joined, cars, "car_id", small=small["cars"], key_source=facts.select("car_id"))
     return joined.select(*SERVICE_EVENTS_COLUMNS, *(["service_date_id"] if keep_date else []))
 
 
@@ -104,7 +108,8 @@ def _deadline_filter(years: Iterable[int]) -> Column:
 
 
 def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame,
-                  payment_years: Iterable[int] | None = None, keep_car: bool = False) -> DataFrame:
+                  payment_years: Iterable[int] | None = None, keep_car: bool = False,
+                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The income mart: one row per rental whose start day is in the calendar and whose car
     exists, dated by its payment deadline (the calendar only filters).
 
@@ -121,9 +126,9 @@ def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: Data
         strip_whitespace("model").alias("model"),
         "production_year",
     )
-    small = small_tables({"days": days, "cars": cars})
+    small = small_tables({"days": days, "cars": cars}, max_broadcast_rows)
     rentals = rentals.join(F.broadcast(days) if small["days"] else days, "rental_date_id", "left_semi")
-    joined = attach_dimension(rentals, cars, "car_id", small=small["cars"])
+    joined = attach_dimension(rentals, cars, "car_id", small=small["cars"], key_source=rentals.select("car_id"))
     year = F.year("payment_deadline")
     month = F.month("payment_deadline")
     return joined.select(

@@ -118,3 +118,17 @@ def test_category_levels_and_codes(spark):
     coded = encode_categories(df, {"c1": "c1_code", "c2": "c2_code"}).collect()
     assert sorted((r.c1, r.c2, r.c1_code, r.c2_code) for r in coded if r.c1 == "b") == [("b", "X", 3, 1), ("b", "é", 3, 3)]
     assert [r.c1_code for r in coded if r.c1 is None] == [None]
+
+
+def test_marts_equal_with_dimensions_joined_by_salted_shuffle(spark, data_root):
+    from fleetcost.plans import marts
+    from fleetcost.sources.tables import ParquetTables
+
+    t = ParquetTables(spark, f"{data_root}/sf0.001")
+    args = (t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car"))
+    broadcast = marts.service_events(*args)
+    salted = marts.service_events(*args, max_broadcast_rows=1)
+    assert broadcast.exceptAll(salted).count() == 0 and salted.exceptAll(broadcast).count() == 0
+    rentals = (t.read("fact_rental"), t.read("dim_calendar"), t.read("dim_car"))
+    a, b = marts.rental_income(*rentals), marts.rental_income(*rentals, max_broadcast_rows=1)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
