@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -62,21 +63,29 @@ def stage_marts(spark: SparkSession, tables, staging: str) -> tuple[DataFrame, D
 
 def publish_report(spark: SparkSession, tables_dir: str | None, output_dir: str, prev: int = 2021,
                    cur: int = 2022, years: Iterable[int] = (2021, 2022),
-                   partition_by: Mapping[str, str] | None = None, tables=None) -> DataFrame:
+                   partition_by: Mapping[str, str] | None = None, tables=None,
+                   concurrency: int = 4) -> DataFrame:
     """Run the whole service report and write one Parquet dataset per query under
     ``output_dir/<query name>``, replacing earlier output.
 
     ``partition_by`` optionally maps a query name to a column to split its dataset by.
-    Returns one row per written dataset with its row count.
+    Returns one row per written dataset with its row count. Up to ``concurrency`` datasets
+    are computed at the same time.
     """
     tables = tables or ParquetTables(spark, tables_dir)
     service, income, months = stage_marts(spark, tables, scratch_path(spark, "publish-marts"))
     out = output_dir.rstrip("/")
-    counts = []
-    for name, build in report_queries(service, income, months, prev, cur, years).items():
+
+    def publish_one(item):
+        name, build = item
         split = (partition_by or {}).get(name)
         write_dataset(build(), f"{out}/{name}", partition_by=[split] if split else None)
-        counts.append((name, row_count(spark, f"{out}/{name}")))
+        return name, row_count(spark, f"{out}/{name}")
+
+    # The datasets are independent; submitting their jobs side by side keeps executors busy
+    # while small final stages of other queries run.
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        counts = list(pool.map(publish_one, report_queries(service, income, months, prev, cur, years).items()))
     schema = T.StructType([T.StructField("dataset", T.StringType()), T.StructField("row_count", T.LongType())])
     return spark.createDataFrame(counts, schema)
 

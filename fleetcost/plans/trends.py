@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions.aggregates import sum_skipping_nulls_thousands, thousands
 from fleetcost.functions.numeric import percent_of, r_round
 from fleetcost.operators.aggregation import period_totals, strict_window_sum_rounded
-from fleetcost.operators.joins import align_measures, bounded_broadcast
-from fleetcost.operators.ordering import positions
+from fleetcost.operators.joins import align_measures
 from fleetcost.operators.presentation import stack_offsets as stack
 from fleetcost.operators.windows import with_change
 
@@ -127,9 +126,11 @@ def cost_by_year_and_type(service: DataFrame) -> DataFrame:
     """Cost per year and service type; years are ranked by how many types they have (most
     first, ties by earlier year), every row of a year carrying its rank."""
     per_type = yearly_cost(service, ["service_type_name"])
-    years = per_type.groupBy("calendar_year").agg(F.count(F.lit(1)).alias("_types"))
-    ranks = positions(years, [F.col("_types").desc(), F.col("calendar_year").asc()], "year_rank")
-    return (per_type.join(bounded_broadcast(ranks.select("calendar_year", "year_rank")), "calendar_year")
+    # One row per calendar year: bounded by the calendar, so a single ordered window is fine.
+    by_types = Window.orderBy(F.col("_types").desc(), F.col("calendar_year").asc())
+    years = (per_type.groupBy("calendar_year").agg(F.count(F.lit(1)).alias("_types"))
+                     .select("calendar_year", F.row_number().over(by_types).alias("year_rank")))
+    return (per_type.join(years, "calendar_year")
                     .select("calendar_year", "service_type_name", "service_cost_k", "year_rank"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -43,14 +45,17 @@ def snapshot_tables(spark: SparkSession, tables, output_dir: str, fact_slices: i
     (replacing earlier copies) and report rows written and column count per table. Facts
     are read in parallel slices; a missing declared column fails the read."""
     out = output_dir.rstrip("/")
-    report = []
-    for name, schema in TABLES.items():
+
+    def copy(name: str) -> tuple[str, int, int]:
         if name in FACT_SLICE_COLUMNS:
             df = sliced_read(tables, name, FACT_SLICE_COLUMNS[name], fact_slices)
         else:
             df = tables.read(name)
         write_dataset(df, f"{out}/{name}")
-        report.append((name, row_count(spark, f"{out}/{name}"), len(schema.fields)))
+        return name, row_count(spark, f"{out}/{name}"), len(TABLES[name].fields)
+
+    with ThreadPoolExecutor(max_workers=len(TABLES)) as pool:
+        report = list(pool.map(copy, TABLES))
     schema = T.StructType([
         T.StructField("table_name", T.StringType()),
         T.StructField("row_count", T.LongType()),
