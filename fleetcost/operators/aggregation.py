@@ -8,31 +8,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Buckets per e-fold of magnitude used by ``median_stats`` to split a group's values: bucket
+# bounds grow by about 3%, so a bucket near 1,000 holds at most about 3,200 distinct amounts
+# with two decimal places, and all decimal(18,2) values fit in fewer than 2,400 buckets.
+VALUE_BUCKETS_PER_E = 32
+_LAST_BUCKET = 1 << 62
 
-def median_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+
+def value_bucket(value: Column, per_e: int = VALUE_BUCKETS_PER_E) -> Column:
+    """An order-preserving bucket number of ``value``: ``sign(v) * floor(ln(1 + |v|) * per_e)``.
+
+    A larger value never gets a smaller bucket, so every value of one bucket sorts before
+    (or equal to) every value of the next. The bucket depends on the value alone, so it is
+    the same in every task and every recomputation. NULL goes to a bucket after all others.
+    """
+    d = value.cast("double")
+    bucket = (F.signum(d) * F.floor(F.log1p(F.abs(d)) * F.lit(float(per_e)))).cast("long")
+    return F.coalesce(bucket, F.lit(_LAST_BUCKET))
+
+
+def median_stats(df: DataFrame, keys: Sequence[str], value: str,
+                 per_e: int = VALUE_BUCKETS_PER_E) -> DataFrame:
     """Per group of ``keys``: ``n_rows``, the exact ``total`` and the exact ``median`` of
     ``value`` (an even count averages the two middle values). Both are NULL if any value of
     the group is NULL.
 
-    The work is distributed: rows are first counted per (group, value) with map-side
-    combining, so a hot group is spread over many tasks; only the group's *distinct* values
-    are then sorted, in one spillable window per group, to find the middle ranks.
+    No group has to fit in one task. Rows are first counted per (group, value) with map-side
+    combining, so repeated values collapse. A group's distinct values are then split into
+    order-preserving value buckets (see ``value_bucket``); each piece (group, bucket) is
+    sorted on its own for running counts, and the piece totals, one small row per bucket,
+    give each piece's offset within its group. The middle ranks are picked from the pieces
+    that hold them and the results are combined map-side.
     """
     keys = list(keys)
     v = F.col(value)
-    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     known = F.when(v.isNotNull(), F.col("_c")).otherwise(F.lit(0))
-    by_group = Window.partitionBy(*keys)
-    running = by_group.orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counts.select(
-        *keys, value, "_c",
-        F.sum(known).over(running).alias("_upto"),
-        F.sum(known).over(by_group).alias("_known"),
-    )
+    counts = (df.select(F.struct(*keys).alias("_g"), value)
+                .groupBy("_g", value).agg(F.count(F.lit(1)).alias("_c"))
+                .withColumn("_b", value_bucket(v, per_e)))
+    running = Window.partitionBy("_g", "_b").orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = counts.select("_g", "_b", value, "_c", F.sum(known).over(running).alias("_local"))
+    in_group = Window.partitionBy("_g")
+    offsets = (counts.groupBy("_g", "_b").agg(F.sum(known).alias("_piece"))
+                    .select(F.col("_g").alias("_piece_g"), F.col("_b").alias("_piece_b"),
+                            F.coalesce(F.sum("_piece").over(in_group.orderBy("_b").rowsBetween(
+                                Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+                            F.sum("_piece").over(in_group).alias("_known")))
+    ranked = (local.join(offsets, (F.col("_g") == F.col("_piece_g")) & (F.col("_b") == F.col("_piece_b")))
+                   .withColumn("_upto", F.col("_before") + F.col("_local")))
     low_rank = F.floor((F.col("_known") + 1) / 2)   # ceil(n / 2)
     high_rank = F.floor(F.col("_known") / 2) + 1
     covers = lambda rank: (F.col("_upto") - F.col("_c") < rank) & (F.col("_upto") >= rank) & v.isNotNull()
-    stats = ranked.groupBy(*keys).agg(
+    stats = ranked.groupBy("_g").agg(
         F.sum("_c").alias("n_rows"),
         F.sum(known).alias("_n_known"),
         F.sum(v * F.col("_c")).alias("_total"),
@@ -41,7 +68,7 @@ def median_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
     complete = F.col("_n_known") == F.col("n_rows")
     return stats.select(
-        *keys,
+        *(F.col(f"_g.{k}").alias(k) for k in keys),
         "n_rows",
         F.when(complete, F.col("_total").cast("decimal(28,2)")).alias("total"),
         F.when(complete, ((F.col("_low") + F.col("_high")) / 2).cast("double")).alias("median"),

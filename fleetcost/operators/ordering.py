@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcost.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows under ``order``; planned as a per-task top-k and one merge."""
@@ -21,21 +23,36 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= k)
 
 
+def split_by_range(df: DataFrame, order: Sequence[Column], num_ranges: int | None = None,
+                   local: str | None = None) -> DataFrame:
+    """Range-partition ``df`` by ``order`` into ``num_ranges`` ranges (default: the shuffle
+    partition count) and record each row's range number in ``_range``.
+
+    Boundaries come from a sample, so a value that holds a large share of the rows spans
+    several ranges and no task receives more than its share. The result is checkpointed to
+    the shared checkpoint folder: range numbers are then data, so every later use of the
+    frame sees the same split, also when a lost executor's tasks are recomputed. ``local``
+    names an optional column holding each row's 0-based position within its range in
+    ``order``.
+    """
+    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    if local is not None:
+        ordered = ordered.sortWithinPartitions(*order).withColumn(
+            local, F.monotonically_increasing_id() - F.shiftleft(F.col("_range").cast("long"), 33))
+    ensure_checkpoint_dir(df.sparkSession)
+    return ordered.checkpoint(eager=True)
+
+
 def positions(df: DataFrame, order: Sequence[Column], out: str = "position",
               num_ranges: int | None = None) -> DataFrame:
-    """Number the rows 1..n in a total ``order`` without moving them into one task.
+    """Number the rows 1..n in ``order`` without moving them into one task.
 
-    Rows are range-partitioned and sorted within each range; each range's row count (one
-    small row per range) gives its starting offset. ``order`` must be a total order (ties
-    broken by a unique key) so that a recomputed task numbers its rows the same way.
+    Rows are split into sorted ranges (see ``split_by_range``); each range's row count (one
+    small row per range) gives its starting offset, which is added to the row's position
+    within its range. Ties in ``order`` are numbered in an arbitrary but fixed order.
     """
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order)
-                 .sortWithinPartitions(*order)
-                 .withColumn("_range", F.spark_partition_id())
-                 .withColumn("_local", F.monotonically_increasing_id()
-                             - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    ordered = split_by_range(df, order, num_ranges, local="_local")
     sizes = ordered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_range",

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetcost.operators.aggregation import median_stats
+from fleetcost.operators.aggregation import median_stats, value_bucket
 from fleetcost.operators.categories import category_levels, encode_categories
 from fleetcost.operators.joins import attach_dimension, salted_join
 from fleetcost.operators.ordering import positions, top_k_per_group
@@ -67,6 +67,36 @@ def test_median_stats_matches_brute_force(spark, rows):
             assert row.median == float(statistics.median(values))
 
 
+def test_median_stats_splits_a_hot_group_over_buckets(spark):
+    # One group holds most rows and distinct values; NULL keys form groups of their own.
+    rows = [("hot", "x", Decimal(i % 701) / 4) for i in range(3000)]
+    rows += [(None, "x", Decimal(7)), (None, "x", Decimal(3)), ("cold", None, Decimal(1)),
+             ("cold", None, Decimal(2)), ("odd", "y", Decimal(5)), ("odd", "y", None)]
+    df = spark.createDataFrame(rows, "g string, h string, c decimal(18,2)")
+    hot = df.where(F.col("g") == "hot").select(value_bucket(F.col("c"), 4).alias("b"))
+    assert hot.distinct().count() > 3
+    got = {(r.g, r.h): r for r in median_stats(df, ["g", "h"], "c", per_e=4).collect()}
+    groups = {}
+    for g, h, c in rows:
+        groups.setdefault((g, h), []).append(c)
+    assert set(got) == set(groups)
+    for key, values in groups.items():
+        row = got[key]
+        assert row.n_rows == len(values)
+        if any(v is None for v in values):
+            assert row.total is None and row.median is None
+        else:
+            assert row.total == sum(values)
+            assert row.median == float(statistics.median(values))
+
+
+def test_value_bucket_preserves_order(spark):
+    values = [Decimal(x) / 100 for x in (-10**17 + 1, -123456, -101, -100, -99, -1, 0, 1, 99, 100, 101, 5000, 10**17 - 1)]
+    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "c decimal(18,2)")
+    got = [r.b for r in df.select(value_bucket(F.col("c")).alias("b")).collect()]
+    assert got[:-1] == sorted(got[:-1]) and got[-1] > max(got[:-1])
+
+
 def test_stack_offsets_stacks_positive_and_negative_apart(spark):
     df = spark.createDataFrame([(1, "a", 1.5), (1, "b", -0.5), (1, "c", 2.0), (1, "d", None), (1, "e", 0.0),
                                 (1, "f", -1.0), (2, "a", 0.7)], "x int, cat string, v double")
