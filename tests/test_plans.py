@@ -71,3 +71,14 @@ def test_fact_scan_reads_only_needed_columns(spark, tables_dir):
     assert "ReadSchema: struct<rental_date_id:int,car_id:bigint,rental_amount:decimal(18,2),payment_deadline:date>" in plan
     plan = plan_text(jobs.cars_without_service(spark, tables_dir))
     assert "ReadSchema: struct<service_date_id:int,service_type_id:int,car_id:bigint>" in plan
+
+
+def test_median_windows_never_span_a_whole_group(spark, tables_dir):
+    # Every window that sorts costs is partitioned by group and value bucket, so a group
+    # with many distinct costs is sorted in several tasks.
+    plan = plan_text(jobs.median_cost_by_type(spark, tables_dir), "simple")
+    windows = [line for line in plan.splitlines() if "Window [" in line and "service_cost" in line]
+    assert windows
+    for line in windows:
+        spec = line[line.index("windowspecdefinition("):]
+        assert "_b#" in spec.split("ASC")[0], line
