@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcost.operators.categories import category_levels as levels_of
 from fleetcost.operators.categories import encode_categories as encode
-from fleetcost.plans import activity, breakdowns, cars, marts, publish, quality, trends
+from fleetcost.plans import activity, breakdowns, cars, marts, publish, quality, receivables, trends
 from fleetcost.schemas import FACT_RENTAL, FACT_SERVICE
 from fleetcost.session import scratch_path
 from fleetcost.sources.sinks import write_dataset
@@ -270,6 +270,18 @@ def car_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cars.car_margin(_service(spark, tables_dir), income)
 
 
+def service_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, cost and share of the type's events per service type and calendar month."""
+    return activity.service_seasonality(_service(spark, tables_dir))
+
+
+def payment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rentals and amounts per rental year and payment term in days, with odd terms flagged."""
+    t = _tables(spark, tables_dir)
+    rentals = marts.rental_income(t.read("fact_rental"), t.read("dim_calendar"), t.read("dim_car"), keep_dates=True)
+    return receivables.payment_terms(rentals)
+
+
 # --- categories ----------------------------------------------------------------------------------
 
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:

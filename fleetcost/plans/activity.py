@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcost.functions.aggregates import thousands
@@ -78,3 +78,32 @@ def monthly_cost_vs_income(service: DataFrame, income: DataFrame, months: DataFr
     return (joined.select("calendar_year_month", "service_cost_k", "income_k",
                           percent_of(F.col("service_cost_k"), F.col("income_k")).alias("cost_of_rev"))
                   .orderBy("calendar_year_month"))
+
+
+def service_seasonality(service: DataFrame) -> DataFrame:
+    """Per service type and calendar month (1-12), over all years of the mart: the years with
+    at least one event in that month, the event count, the cost in thousands (one place,
+    NULL if any cost is NULL), the mean events per such year and the month's share of the
+    type's events in percent. Shows when the workshop's load peaks (tire changes in spring
+    and autumn) for capacity planning.
+
+    Events are first reduced per (type, month, year) with map-side combining; the share is a
+    window over at most twelve rows per type.
+    """
+    per_year = service.groupBy("service_type_name", "calendar_month", "calendar_year").agg(
+        F.count(F.lit(1)).alias("_events"),
+        F.count("service_cost").alias("_known"),
+        F.sum("service_cost").alias("_cost"),
+    )
+    per_month = per_year.groupBy("service_type_name", "calendar_month").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.sum("_events").alias("services"),
+        F.when(F.sum("_known") == F.sum("_events"), F.sum("_cost")).alias("_cost"),
+    )
+    of_type = F.sum("services").over(Window.partitionBy("service_type_name"))
+    return per_month.select(
+        "service_type_name", "calendar_month", "years", "services",
+        r_round(F.col("_cost").cast("double") / F.lit(1000.0), 1).alias("service_cost_k"),
+        divide(F.col("services"), F.col("years")).alias("mean_services_per_year"),
+        percent_of(F.col("services"), of_type).alias("share_of_type_pct"),
+    )

@@ -108,13 +108,14 @@ def _deadline_filter(years: Iterable[int]) -> Column:
 
 
 def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame,
-                  payment_years: Iterable[int] | None = None, keep_car: bool = False,
+                  payment_years: Iterable[int] | None = None, keep_car: bool = False, keep_dates: bool = False,
                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The income mart: one row per rental whose start day is in the calendar and whose car
     exists, dated by its payment deadline (the calendar only filters).
 
     ``payment_years`` keeps rentals due in those years; it is pushed into the fact scan.
-    ``keep_car`` appends the rented ``car_id``.
+    ``keep_car`` appends the rented ``car_id``; ``keep_dates`` appends ``rental_date_id`` and
+    ``payment_deadline``.
     """
     rentals = fact_rental.select("rental_date_id", "car_id", "rental_amount", "payment_deadline")
     if payment_years is not None:
@@ -131,9 +132,10 @@ def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: Data
     joined = attach_dimension(rentals, cars, "car_id", small=small["cars"], key_source=rentals.select("car_id"))
     year = F.year("payment_deadline")
     month = F.month("payment_deadline")
+    extra = (["car_id"] if keep_car else []) + (["rental_date_id", "payment_deadline"] if keep_dates else [])
     return joined.select(
-        "car_id", "rental_amount", "producer", "model", "production_year",
+        "car_id", "rental_date_id", "payment_deadline", "rental_amount", "producer", "model", "production_year",
         year.alias("payment_year"),
         month.alias("payment_month"),
         (year * 100 + month).alias("payment_year_month"),
-    ).select(*RENTAL_INCOME_COLUMNS, *(["car_id"] if keep_car else []))
+    ).select(*RENTAL_INCOME_COLUMNS, *extra)

@@ -459,3 +459,35 @@ joined AS (
          CASE WHEN i.rentals IS NULL THEN 0 ELSE i.income END AS rental_income, coalesce(i.rentals, 0) AS rentals
   FROM cost c FULL JOIN income i ON c.car_id = i.car_id AND c.calendar_year = i.calendar_year)
 SELECT *, CAST(rental_income - service_cost AS DECIMAL(28,2)) AS margin FROM joined"""
+
+SERVICE_SEASONALITY_SQL = f"""WITH {SERVICE_EVENTS_CTE},
+per_month AS (
+  SELECT service_type_name, calendar_month, count(DISTINCT calendar_year) AS years, count(*) AS services,
+         {_thousands('service_cost')} AS cost_k
+  FROM service_events GROUP BY service_type_name, calendar_month)
+SELECT service_type_name, calendar_month, years, services, {_round('cost_k', 1)} AS service_cost_k,
+       CAST(services AS DOUBLE) / years AS mean_services_per_year,
+       CAST(services AS DOUBLE) / sum(services) OVER (PARTITION BY service_type_name) * 100 AS share_of_type_pct
+FROM per_month"""
+
+PAYMENT_TERMS_SQL = f"""WITH
+accepted AS (
+  SELECT r.rental_date_id, r.payment_deadline, r.rental_amount
+  FROM fact_rental r
+  JOIN dim_car c ON c.car_id = r.car_id
+  WHERE EXISTS (SELECT 1 FROM dim_calendar cal WHERE cal.date_id = r.rental_date_id)),
+terms AS (
+  SELECT CAST(year(strptime(CAST(rental_date_id AS VARCHAR), '%Y%m%d')) AS INTEGER) AS rental_year,
+         CAST(payment_deadline - CAST(strptime(CAST(rental_date_id AS VARCHAR), '%Y%m%d') AS DATE) AS INTEGER)
+           AS term_days,
+         rental_amount
+  FROM accepted),
+grouped AS (
+  SELECT rental_year, term_days, count(*) AS rentals,
+         CAST({_strict_sum('rental_amount')} AS DECIMAL(28,2)) AS rental_amount
+  FROM terms GROUP BY rental_year, term_days)
+SELECT rental_year, term_days,
+       CASE WHEN term_days IS NULL THEN 'missing' WHEN term_days < 0 THEN 'negative' ELSE 'ok' END AS term_status,
+       rentals, rental_amount,
+       CAST(rentals AS DOUBLE) / sum(rentals) OVER (PARTITION BY rental_year) * 100 AS share_pct
+FROM grouped"""

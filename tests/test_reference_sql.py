@@ -68,6 +68,8 @@ CASES = {
     "monthly_activity_stream": (jobs.monthly_activity_stream, sql.MONTHLY_ACTIVITY_STATE_SQL, False),
     "service_interval_days": (jobs.service_interval_days, sql.SERVICE_INTERVAL_DAYS_SQL, False),
     "car_margin": (jobs.car_margin, sql.CAR_MARGIN_SQL, False),
+    "service_seasonality": (jobs.service_seasonality, sql.SERVICE_SEASONALITY_SQL, False),
+    "payment_terms": (jobs.payment_terms, sql.PAYMENT_TERMS_SQL, False),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]
