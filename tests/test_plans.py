@@ -15,6 +15,7 @@ ALL_BATCH_JOBS = [
     "cost_by_car", "top_cars", "car_cost_table", "search_car_table", "page_car_table", "car_history",
     "car_lifetime_cost", "cars_without_service", "top_cars_by_producer", "category_levels", "encode_categories",
     "star_schema_checks", "duplicate_service_rows", "cost_by_year_and_type", "stack_offsets",
+    "service_seasonality", "payment_terms", "service_interval_days", "car_margin",
 ]
 
 
