@@ -1,6 +1,7 @@
 """Joins of facts to dimensions, sized and skew-aware.
 
-A dimension is broadcast only after checking that it has at most a given number of rows.
+A dimension is broadcast only after checking that it has at most a given number of rows
+and of (estimated) bytes.
 Larger dimensions are joined by shuffle; then the fact's hottest keys (a few pool cars carry
 a large share of all events) are spread over several reducers by salting, so no single task
 receives a hot key's rows. The salt is a hash of the row, hence deterministic, so a re-run
@@ -12,40 +13,65 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Dimensions with at most this many rows are broadcast to every executor.
+# Dimensions with at most this many rows, and at most this many bytes by the estimate of
+# ``row_bytes``, are broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 1_000_000
+DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 # How many of the fact's most frequent keys are salted when the dimension is too big to broadcast.
 DEFAULT_HOT_KEYS = 256
 # How many reducers share each hot key.
 DEFAULT_SALT_BUCKETS = 32
 
+_FIXED_WIDTH = 8
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
 
+def row_bytes(df: DataFrame) -> Column:
+    """Estimated size of a row: the UTF-8 length of every string, binary or nested value (as
+    JSON text) plus eight bytes per column for fixed-width values and overhead."""
+    sizes = []
+    for field in df.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)))
+    return reduce(lambda a, b: a + b, sizes, F.lit(_FIXED_WIDTH * len(df.columns))).cast("long")
 
-def small_tables(frames: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, bool]:
-    """For each named DataFrame, whether it has at most ``max_rows`` rows, all checked in a
-    single Spark job that reads at most ``max_rows + 1`` rows (and no columns) of each.
-    Streaming frames are never reported small."""
+
+def small_tables(frames: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS,
+                 max_bytes: int = DEFAULT_BROADCAST_BYTES) -> dict[str, bool]:
+    """For each named DataFrame, whether it has at most ``max_rows`` rows and an estimated
+    size (``row_bytes``) of at most ``max_bytes``. All are checked in a single Spark job that
+    reads at most ``max_rows + 1`` rows of each. Streaming frames are never reported small."""
     static = {name: df for name, df in frames.items() if not df.isStreaming}
     result = {name: False for name in frames}
     if not static:
         return result
-    parts = [df.select(F.lit(name).alias("_table")).limit(max_rows + 1) for name, df in static.items()]
+    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("_table"), row_bytes(df).alias("_bytes"))
+             for name, df in static.items()]
     union = reduce(lambda a, b: a.unionByName(b), parts)
-    counts = {r["_table"]: r["_rows"] for r in union.groupBy("_table").agg(F.count(F.lit(1)).alias("_rows")).collect()}
-    result.update({name: counts.get(name, 0) <= max_rows for name in static})
+    sizes = {r["_table"]: (r["_rows"], r["_bytes"]) for r in
+             union.groupBy("_table").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_bytes").alias("_bytes")).collect()}
+    for name in static:
+        rows, size = sizes.get(name, (0, 0))
+        result[name] = rows <= max_rows and (size or 0) <= max_bytes
     return result
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True if ``df`` has at most ``max_rows`` rows and ``max_bytes`` estimated bytes; reads
+    no more than ``max_rows + 1`` rows."""
+    return small_tables({"df": df}, max_rows, max_bytes)["df"]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """``df`` with a broadcast hint if it is proven small, else ``df`` unchanged."""
-    if not df.isStreaming and has_at_most(df, max_rows):
+    if not df.isStreaming and has_at_most(df, max_rows, max_bytes):
         return F.broadcast(df)
     return df
 

@@ -9,7 +9,7 @@ from fleetcost import jobs
 from fleetcost.operators.aggregation import first_per_key, period_totals
 from fleetcost.operators.cleaning import (cast_integers, fill_missing, map_columns, recode_column, relabel_columns,
                                           select_positions, strip_columns)
-from fleetcost.operators.joins import align_measures, complete_periods, existence_join
+from fleetcost.operators.joins import align_measures, complete_periods, existence_join, row_bytes, small_tables
 from fleetcost.operators.ordering import order_by_frequency, order_by_measure
 from fleetcost.operators.windows import partition_mean, partition_total
 from fleetcost.sources.tables import ParquetTables
@@ -59,6 +59,17 @@ def test_join_helpers(spark):
     assert {r.y for r in existence_join(left, right, "y", "py").collect()} == {1}
 
 
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    few_wide = spark.createDataFrame([(i, "x" * 1000, None) for i in range(3)], "k bigint, text string, note string")
+    many_narrow = spark.createDataFrame([(i,) for i in range(50)], "k bigint")
+    assert [r.b for r in few_wide.select(row_bytes(few_wide).alias("b")).collect()] == [1024] * 3
+    assert small_tables({"wide": few_wide, "narrow": many_narrow}, max_rows=100, max_bytes=2000) == {
+        "wide": False, "narrow": True}
+    assert small_tables({"wide": few_wide, "narrow": many_narrow}, max_rows=10, max_bytes=10_000) == {
+        "wide": True, "narrow": False}
+    assert small_tables({"empty": many_narrow.where(F.lit(False))}, max_rows=0, max_bytes=0) == {"empty": True}
+
+
 def test_monthly_counts_add_up_to_the_mart(spark, data_root):
     tables_dir = f"{data_root}/sf0.01"
     months = jobs.monthly_activity_by_type(spark, tables_dir).collect()
