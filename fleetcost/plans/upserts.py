@@ -2,7 +2,9 @@
 
 Both tables are kept with ``streaming.keyed_table``: a batch writes the merged state of the
 keys it touches as its own snapshot partition, so replaying a batch after a failure rewrites
-the same partition and changes nothing. Batch ids must increase with arrival.
+the same partition and changes nothing. Batch ids must increase with arrival. A table may be
+compacted (``compact_car_costs``, ``compact_cars``) into a new folder; merges continue there, and
+a batch with an id at or below the compaction's base is already included and skipped.
 """
 
 from __future__ import annotations
@@ -13,7 +15,8 @@ from pyspark.sql import functions as F
 from fleetcost.functions.text import paste
 from fleetcost.plans import marts
 from fleetcost.plans.cars import CAR_COST_COLUMNS, CAR_KEYS
-from fleetcost.streaming.keyed_table import latest_rows, read_snapshots, read_table, write_key_snapshots
+from fleetcost.streaming.keyed_table import (already_applied, compact_snapshots, latest_rows, read_snapshots,
+                                             read_table, write_key_snapshots)
 
 CAR_COST_KEYS = ["car_id", "calendar_year"]
 _CAR_ATTRIBUTES = [c for c in CAR_KEYS if c not in CAR_COST_KEYS]
@@ -27,6 +30,8 @@ def merge_car_costs(spark: SparkSession, fact_batch: DataFrame, dim_calendar: Da
     sums and counts; keys already in the table get those added to their state as of the
     previous batches, new keys are inserted. Only the touched keys are written.
     """
+    if already_applied(spark, table_path, batch_id):
+        return
     events = marts.service_events(fact_batch, dim_calendar, dim_service_type, dim_car)
     contribution = events.groupBy(*CAR_COST_KEYS).agg(
         *[F.max(c).alias(c) for c in _CAR_ATTRIBUTES],
@@ -69,6 +74,8 @@ def car_cost_table(spark: SparkSession, table_path: str) -> DataFrame:
 def merge_cars(car_batch: DataFrame, table_path: str, batch_id: int) -> None:
     """Upsert one batch of raw car records by ``car_id``: records are cleaned as in the
     car dimension, and a later batch's record replaces all columns of an earlier one."""
+    if already_applied(car_batch.sparkSession, table_path, batch_id):
+        return
     write_key_snapshots(marts.clean_car_dimension(car_batch), table_path, batch_id)
 
 
@@ -76,3 +83,13 @@ def car_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged car table, one row per car id."""
     rows = read_table(spark, table_path, ["car_id"])
     return rows.select("car_id", "producer", "model", "fuel_type", "production_year")
+
+
+def compact_car_costs(spark: SparkSession, table_path: str, out_path: str) -> int | None:
+    """Compact the per-car yearly cost table into ``out_path``; returns the base batch id."""
+    return compact_snapshots(spark, table_path, CAR_COST_KEYS, out_path)
+
+
+def compact_cars(spark: SparkSession, table_path: str, out_path: str) -> int | None:
+    """Compact the merged car table into ``out_path``; returns the base batch id."""
+    return compact_snapshots(spark, table_path, ["car_id"], out_path)

@@ -5,6 +5,12 @@ Each update writes the *full current state* of the keys it touches into its own
 key, the row of the highest ``batch_id``. Replaying an update after a crash therefore
 rewrites the same partition with the same rows and changes nothing, and no file is ever
 modified in place. (On a lakehouse format this would be a ``MERGE INTO``.)
+
+The snapshot log grows by one partition per update. ``compact_snapshots`` rewrites the current
+content as a single snapshot into a new folder; updates then continue there. The compacted
+folder records the id it was compacted through (its *base*) in a hidden ``_base`` dataset, so
+an update with an id at or below the base, which is already part of the compacted content, is
+skipped instead of overwriting the compacted partition.
 """
 
 from __future__ import annotations
@@ -16,10 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 BATCH_COLUMN = "batch_id"
+BASE_FOLDER = "_base"
 
 
-def write_key_snapshots(rows: DataFrame, path: str, batch_id: int) -> None:
-    """Store ``rows`` (current state of the keys they hold) as update ``batch_id``."""
+def _write_partition(rows: DataFrame, path: str, batch_id: int) -> None:
     (rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
@@ -27,6 +33,29 @@ def write_key_snapshots(rows: DataFrame, path: str, batch_id: int) -> None:
          .parquet(path))
 
 
+def compacted_through(spark: SparkSession, path: str) -> int | None:
+    """The base id of a compacted table, or None if ``path`` was never compacted into."""
+    try:
+        row = spark.read.parquet(f"{path.rstrip('/')}/{BASE_FOLDER}").agg(F.max("base_batch_id")).first()
+    except AnalysisException:
+        return None
+    return None if row is None or row[0] is None else int(row[0])
+
+
+def already_applied(spark: SparkSession, path: str, batch_id: int) -> bool:
+    """True if update ``batch_id`` is part of the table's compacted base."""
+    base = compacted_through(spark, path)
+    return base is not None and int(batch_id) <= base
+
+
+def write_key_snapshots(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store ``rows`` (current state of the keys they hold) as update ``batch_id``; an id
+    already covered by a compaction is skipped."""
+    if already_applied(rows.sparkSession, path, batch_id):
+        return
+    _write_partition(rows, path, batch_id)
+
+
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame | None:
     """All stored snapshots, or None if nothing was written yet."""
     try:
@@ -51,3 +80,23 @@ def read_table(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame
     """The table's current content: the latest snapshot row of every key."""
     snapshots = read_snapshots(spark, path)
     return None if snapshots is None else latest_rows(snapshots, keys)
+
+
+def compact_snapshots(spark: SparkSession, path: str, keys: Sequence[str], out_path: str) -> int | None:
+    """Write the table at ``path`` as one snapshot into ``out_path`` (a new folder, or an earlier
+    compaction of the same table) and return its base id, the highest id in ``path``.
+
+    The content read from ``out_path`` equals that of ``path``; later updates, with higher ids,
+    go to ``out_path``. ``path`` is left as it is. Returns None, writing nothing, if ``path``
+    holds no snapshot yet. Rerunning after a failure rewrites the same partition."""
+    snapshots = read_snapshots(spark, path)
+    if snapshots is None:
+        return None
+    base = snapshots.agg(F.max(BATCH_COLUMN)).first()[0]
+    if base is None:
+        return None
+    base = int(base)
+    _write_partition(latest_rows(snapshots, keys), out_path, base)
+    (spark.createDataFrame([(base,)], "base_batch_id long").coalesce(1)
+          .write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{BASE_FOLDER}"))
+    return base

@@ -112,3 +112,45 @@ def test_car_dimension_upsert_keeps_latest_record(spark, data_root, tmp_path):
     upserts.merge_cars(cars.where(F.col("car_id") % 2 == 1), path, 2)
     upserts.merge_cars(cars.where(F.col("car_id") % 2 == 1), path, 2)
     assert _multiset_equal(upserts.car_table(spark, path), jobs.clean_car_dimension(spark, tables_dir))
+
+
+def test_compacted_tables_keep_content_and_accept_later_batches(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/sf0.001"
+    t = ParquetTables(spark, tables_dir)
+    facts = t.read("fact_service")
+    dims = (t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car"))
+    by_date = F.col("service_date_id")
+    batches = [facts.where(by_date < 20180101), facts.where((by_date >= 20180101) & (by_date < 20200101)),
+               facts.where(by_date >= 20200101)]
+    log, compacted = str(tmp_path / "log"), str(tmp_path / "compacted")
+    assert upserts.compact_car_costs(spark, log, compacted) is None
+    upserts.merge_car_costs(spark, batches[0], *dims, log, 0)
+    upserts.merge_car_costs(spark, batches[1], *dims, log, 1)
+    assert upserts.compact_car_costs(spark, log, compacted) == 1
+    assert _multiset_equal(upserts.car_cost_table(spark, compacted), upserts.car_cost_table(spark, log))
+    assert spark.read.parquet(compacted).select("batch_id").distinct().count() == 1
+    # Replays of batches inside the compaction change nothing; a later batch is merged on top.
+    upserts.merge_car_costs(spark, batches[1], *dims, compacted, 1)
+    upserts.merge_car_costs(spark, batches[0], *dims, compacted, 0)
+    upserts.merge_car_costs(spark, batches[2], *dims, compacted, 2)
+    upserts.merge_car_costs(spark, batches[2], *dims, compacted, 2)
+    assert _multiset_equal(upserts.car_cost_table(spark, compacted), jobs.cost_by_car(spark, tables_dir))
+    # Compacting again, into the same folder, is a rerun and leaves the content unchanged.
+    again = str(tmp_path / "again")
+    assert upserts.compact_car_costs(spark, compacted, again) == 2
+    assert upserts.compact_car_costs(spark, compacted, again) == 2
+    assert _multiset_equal(upserts.car_cost_table(spark, again), jobs.cost_by_car(spark, tables_dir))
+
+
+def test_compacted_car_table_skips_replayed_batches(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/sf0.001"
+    cars = ParquetTables(spark, tables_dir).read("dim_car")
+    log, compacted = str(tmp_path / "log"), str(tmp_path / "compacted")
+    even, odd = cars.where(F.col("car_id") % 2 == 0), cars.where(F.col("car_id") % 2 == 1)
+    upserts.merge_cars(cars.withColumn("production_year", F.lit(1900)), log, 0)
+    upserts.merge_cars(even, log, 1)
+    assert upserts.compact_cars(spark, log, compacted) == 1
+    # Rewriting batch 1 alone would drop the odd cars; as part of the base it is skipped.
+    upserts.merge_cars(even, compacted, 1)
+    upserts.merge_cars(odd, compacted, 2)
+    assert _multiset_equal(upserts.car_table(spark, compacted), jobs.clean_car_dimension(spark, tables_dir))
