@@ -2,6 +2,7 @@
 
     python -m fleetcost publish --tables /data/warehouse --out /data/report --prev 2021 --cur 2022
     python -m fleetcost run cost_vs_income --tables /data/warehouse --out /data/cost_vs_income
+    python -m fleetcost compact --table /data/car_costs --keys car_id calendar_year --out /data/car_costs_v2
     python -m fleetcost list
 """
 
@@ -13,6 +14,7 @@ import inspect
 from fleetcost import jobs
 from fleetcost.session import build_session
 from fleetcost.sources.sinks import write_dataset
+from fleetcost.streaming.keyed_table import compact_snapshots
 
 
 def available_jobs() -> dict:
@@ -34,6 +36,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("query", choices=sorted(available_jobs()))
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)
+    comp = sub.add_parser("compact", help="rewrite a keyed snapshot table as one snapshot in a new folder")
+    comp.add_argument("--table", required=True, help="folder of the keyed table")
+    comp.add_argument("--keys", required=True, nargs="+", help="key columns of the table")
+    comp.add_argument("--out", required=True, help="new folder; later updates go there")
     sub.add_parser("list", help="list the available queries")
     args = parser.parse_args(argv)
 
@@ -42,7 +48,10 @@ def main(argv: list[str] | None = None) -> None:
             print(name)
         return
     spark = build_session("fleetcost", master=args.master)
-    if args.command == "publish":
+    if args.command == "compact":
+        base = compact_snapshots(spark, args.table, args.keys, args.out)
+        print("nothing to compact" if base is None else f"compacted through batch {base} into {args.out}")
+    elif args.command == "publish":
         jobs.publish_report(spark, args.tables, args.out, args.prev, args.cur, args.years).show(truncate=False)
     else:
         write_dataset(available_jobs()[args.query](spark, args.tables), args.out)

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fleetcost import jobs
+from fleetcost.__main__ import main
 from fleetcost.plans import upserts
 from fleetcost.schemas import FACT_RENTAL, FACT_SERVICE
 from fleetcost.sources.tables import ParquetTables
@@ -154,3 +155,15 @@ def test_compacted_car_table_skips_replayed_batches(spark, data_root, tmp_path):
     upserts.merge_cars(even, compacted, 1)
     upserts.merge_cars(odd, compacted, 2)
     assert _multiset_equal(upserts.car_table(spark, compacted), jobs.clean_car_dimension(spark, tables_dir))
+
+
+def test_compact_command(spark, data_root, tmp_path, capsys):
+    cars = ParquetTables(spark, f"{data_root}/sf0.001").read("dim_car")
+    log, out = str(tmp_path / "log"), str(tmp_path / "out")
+    main(["compact", "--table", log, "--keys", "car_id", "--out", out])
+    assert "nothing to compact" in capsys.readouterr().out
+    upserts.merge_cars(cars, log, 0)
+    upserts.merge_cars(cars.where(F.col("car_id") % 3 == 0), log, 4)
+    main(["compact", "--table", log, "--keys", "car_id", "--out", out])
+    assert "through batch 4" in capsys.readouterr().out
+    assert _multiset_equal(upserts.car_table(spark, out), upserts.car_table(spark, log))
