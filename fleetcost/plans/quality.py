@@ -2,7 +2,8 @@
 
 Every check is a flag computed by left joins against the dimensions' key sets (broadcast
 when proven small, salted otherwise) and summed in one aggregation, so each fact table is
-scanned once per query.
+scanned once per query. The contract checks flag distinct service rows weighted by their
+copies, so the repeated-row count comes from the same scan.
 """
 
 from __future__ import annotations
@@ -82,20 +83,21 @@ def star_schema_checks(fact_service: DataFrame, fact_rental: DataFrame, dim_cale
     duplicate_keys = (dim_car.groupBy("car_id").agg(F.count(F.lit(1)).alias("_n"))
                              .where(F.col("_n") > 1)
                              .agg(F.sum("_n").alias("dim_car_duplicate_key")))
-    flagged = flag_service_matches(fact_service.select(*SERVICE_COLUMNS), dim_calendar, dim_service_type, dim_car)
-    missing = lambda flag: F.sum(F.when(F.col(flag).isNull(), 1).otherwise(0))
+    # One scan of the service facts: rows are first counted per distinct row (map-side
+    # combined), then the distinct rows are flagged and every check is a sum of copies.
+    distinct_rows = fact_service.groupBy(*SERVICE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    flagged = flag_service_matches(distinct_rows, dim_calendar, dim_service_type, dim_car)
+    copies_if = lambda cond: F.sum(F.when(cond, F.col("copies")).otherwise(0))
     service_checks = flagged.agg(
-        missing("_car_ok").alias("service_orphan_car"),
-        missing("_type_ok").alias("service_orphan_type"),
-        missing("_date_ok").alias("service_orphan_date"),
-        F.sum(F.when(F.col("service_cost").isNull(), 1).otherwise(0)).alias("service_null_cost"),
+        copies_if(F.col("_car_ok").isNull()).alias("service_orphan_car"),
+        copies_if(F.col("_type_ok").isNull()).alias("service_orphan_type"),
+        copies_if(F.col("_date_ok").isNull()).alias("service_orphan_date"),
+        copies_if(F.col("service_cost").isNull()).alias("service_null_cost"),
+        F.sum(F.col("copies") - 1).alias("service_repeated_row"),
     )
-    repeats = (duplicate_service_rows(fact_service)
-               .agg(F.sum(F.col("copies") - 1).alias("service_repeated_row")))
     rentals = flag_rental_matches(fact_rental.select(*RENTAL_COLUMNS), dim_calendar, dim_car)
     rental_checks = rentals.agg(
         F.sum(F.when(F.col("_date_ok").isNull() | F.col("_car_ok").isNull(), 1).otherwise(0)).alias("rental_orphan"))
     return (_as_checks(duplicate_keys)
             .unionByName(_as_checks(service_checks))
-            .unionByName(_as_checks(repeats))
             .unionByName(_as_checks(rental_checks)))

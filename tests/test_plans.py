@@ -39,6 +39,12 @@ def test_dimensions_are_broadcast_and_facts_scanned_once(spark, tables_dir):
     assert "SortMergeJoin" not in plan
 
 
+def test_contract_checks_scan_each_fact_once(spark, tables_dir):
+    plan = plan_text(jobs.star_schema_checks(spark, tables_dir), "simple")
+    assert plan.count("fact_service.parquet") == 1
+    assert plan.count("fact_rental.parquet") == 1
+
+
 def test_year_filter_reaches_the_fact_scan(spark, tables_dir):
     plan = plan_text(jobs.cost_by_model(spark, tables_dir))
     scan = [line for line in plan.splitlines() if "PushedFilters" in line and "service_date_id" in line]
