@@ -75,14 +75,17 @@ def producer_summary(service: DataFrame, year: int) -> DataFrame:
 def order_models_by_cost(service: DataFrame, year: int) -> DataFrame:
     """Models ordered as the model chart orders them: by the ascending mean of their
     producers' yearly cost (NULLs ignored in the mean, NULL means last, ties by model)."""
-    models = cost_by_model(service, year)
+    # Only the producer totals are used; see ``producer_fuel_share``.
+    models = cost_by_model(service, year, center="mean")
     ordered = order_by_measure(models, "model", "service_cost_producer_k")
     return ordered.select("model", F.col("mean_service_cost_producer_k").alias("mean_cost_k"), "position")
 
 
 def producer_fuel_share(service: DataFrame, year: int) -> DataFrame:
     """Each fuel type's percentage of its producer's (rounded) yearly cost."""
-    fuels = cost_by_fuel(service, year)
+    # Only the totals are used, and they do not depend on the centre; the mean skips the
+    # median's sorting work.
+    fuels = cost_by_fuel(service, year, center="mean")
     return fuels.select(
         "producer", "fuel_type", "calendar_year", "service_cost_fuel_type_k", "service_cost_producer_k",
         percent_of(F.col("service_cost_fuel_type_k"), F.col("service_cost_producer_k")).alias("share_pct"),

@@ -126,11 +126,15 @@ def cost_by_year_and_type(service: DataFrame) -> DataFrame:
     """Cost per year and service type; years are ranked by how many types they have (most
     first, ties by earlier year), every row of a year carrying its rank."""
     per_type = yearly_cost(service, ["service_type_name"])
-    # One row per calendar year: bounded by the calendar, so a single ordered window is fine.
+    # Windows over the aggregate instead of a join with its own year counts, so the facts
+    # are scanned once. The rows number years times service types, both bounded by their
+    # dimensions, so the single ordered window is fine. A dense rank on (types, year) is the
+    # row number of the year among years; a NULL year is ranked, then dropped.
+    types = F.count(F.lit(1)).over(Window.partitionBy("calendar_year"))
     by_types = Window.orderBy(F.col("_types").desc(), F.col("calendar_year").asc())
-    years = (per_type.groupBy("calendar_year").agg(F.count(F.lit(1)).alias("_types"))
-                     .select("calendar_year", F.row_number().over(by_types).alias("year_rank")))
-    return (per_type.join(years, "calendar_year")
+    return (per_type.withColumn("_types", types)
+                    .withColumn("year_rank", F.dense_rank().over(by_types))
+                    .where(F.col("calendar_year").isNotNull())
                     .select("calendar_year", "service_type_name", "service_cost_k", "year_rank"))
 
 

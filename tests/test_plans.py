@@ -45,6 +45,11 @@ def test_contract_checks_scan_each_fact_once(spark, tables_dir):
     assert plan.count("fact_rental.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["cost_by_year_and_type", "producer_fuel_share"])
+def test_breakdowns_without_medians_scan_the_facts_once(spark, tables_dir, name):
+    assert plan_text(getattr(jobs, name)(spark, tables_dir), "simple").count("fact_service.parquet") == 1
+
+
 def test_year_filter_reaches_the_fact_scan(spark, tables_dir):
     plan = plan_text(jobs.cost_by_model(spark, tables_dir))
     scan = [line for line in plan.splitlines() if "PushedFilters" in line and "service_date_id" in line]
