@@ -11,6 +11,7 @@ from fleetcost.plans import upserts
 from fleetcost.schemas import FACT_RENTAL, FACT_SERVICE
 from fleetcost.sources.tables import ParquetTables
 from fleetcost.streaming import service_streams as streams
+from fleetcost.streaming.keyed_table import compact_snapshots
 
 
 def _split_into_files(df, folder, parts, key_cols):
@@ -86,6 +87,26 @@ def test_rental_stream_matches_income_by_year(spark, data_root, tmp_path):
                            jobs.income_by_year(spark, tables_dir))
 
 
+
+def test_stream_continues_into_a_compacted_table(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/sf0.001"
+    t = ParquetTables(spark, tables_dir)
+    parts = _split_into_files(t.read("fact_rental"), tmp_path / "parts", 2, FACT_RENTAL.fieldNames())
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "income_ck")
+    first, compacted = str(tmp_path / "income"), str(tmp_path / "income_compacted")
+
+    def run(table):
+        source = streams.read_fact_stream(spark, f"{landing}/*", FACT_RENTAL)
+        _run(streams.rental_income_stream(source, t.read("dim_calendar"), t.read("dim_car"), table, checkpoint))
+
+    _land(spark, parts, landing, 0, 1)
+    run(first)
+    assert compact_snapshots(spark, first, ["payment_year"], compacted) is not None
+    # The same checkpoint now writes into the compacted folder; its batch ids are higher.
+    _land(spark, parts, landing, 1, 2)
+    run(compacted)
+    assert _multiset_equal(streams.rental_income_table(spark, compacted), jobs.income_by_year(spark, tables_dir))
+
 def test_car_cost_upsert_is_idempotent_and_order_free(spark, data_root, tmp_path):
     tables_dir = f"{data_root}/sf0.001"
     t = ParquetTables(spark, tables_dir)
