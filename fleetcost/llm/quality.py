@@ -74,7 +74,6 @@ def _vote(bad: Column, good: Column) -> Column:
 def rules(s: Column) -> dict[str, Column]:
     """Votes by rule on a struct of ``signals``. The limits are shares of a text's words or letters."""
     n, chars = s["n_words"], s["word_chars"]
-    mean_length = chars / n
     long_enough = n >= 40
     return {
         "symbols": _vote(s["n_symbols"] * 10 > n, s["n_symbols"] * 50 < n),
@@ -82,7 +81,7 @@ def rules(s: Column) -> dict[str, Column]:
         "lines": _vote(s["n_dup_lines"] > 5, s["n_dup_lines"] == 0),
         "capitals": _vote(s["n_capitals"] * 10 > chars * 3, s["n_capitals"] * 10 < chars),
         "shouts": _vote(s["n_shouts"] * 10 > n, s["n_shouts"] * 50 < n),
-        "word_length": _vote((mean_length < 3) | (mean_length > 12), mean_length.between(4, 10)),
+        "word_length": _vote((chars < 3 * n) | (chars > 12 * n), (n > 0) & chars.between(4 * n, 10 * n)),
         "function_words": _vote(long_enough & (s["n_function_words"] < 2), s["n_function_words"] > 3),
     }
 
