@@ -32,10 +32,12 @@ def main(argv: list[str] | None = None) -> None:
     pub.add_argument("--prev", type=int, default=jobs.PREV_YEAR)
     pub.add_argument("--cur", type=int, default=jobs.CUR_YEAR)
     pub.add_argument("--years", type=int, nargs="+", default=list(jobs.MONTH_YEARS))
+    pub.add_argument("--split", nargs="*", default=[], metavar="QUERY=COLUMN", help="split a query's dataset by a column")
     run = sub.add_parser("run", help="run one query and write its result as Parquet")
     run.add_argument("query", choices=sorted(available_jobs()))
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)
+    run.add_argument("--work", help="folder in which a streaming query keeps its state; give the same one to continue")
     comp = sub.add_parser("compact", help="rewrite a keyed snapshot table as one snapshot in a new folder")
     comp.add_argument("--table", required=True, help="folder of the keyed table")
     comp.add_argument("--keys", required=True, nargs="+", help="key columns of the table")
@@ -52,9 +54,11 @@ def main(argv: list[str] | None = None) -> None:
         base = compact_snapshots(spark, args.table, args.keys, args.out)
         print("nothing to compact" if base is None else f"compacted through batch {base} into {args.out}")
     elif args.command == "publish":
-        jobs.publish_report(spark, args.tables, args.out, args.prev, args.cur, args.years).show(truncate=False)
+        jobs.publish_report(spark, args.tables, args.out, args.prev, args.cur, args.years,
+                            dict(s.split("=", 1) for s in args.split)).show(truncate=False)
     else:
-        write_dataset(available_jobs()[args.query](spark, args.tables), args.out)
+        work = {"work": args.work} if args.work else {}
+        write_dataset(available_jobs()[args.query](spark, args.tables, **work), args.out)
 
 
 if __name__ == "__main__":

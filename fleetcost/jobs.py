@@ -10,7 +10,7 @@ Parameters default to the fleet report's own choices (previous year 2021, curren
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,7 +90,7 @@ def cost_yoy_by_type(spark: SparkSession, tables_dir: str, prev: int = PREV_YEAR
 
 
 def cost_headline(spark: SparkSession, tables_dir: str, prev: int = PREV_YEAR, cur: int = CUR_YEAR) -> DataFrame:
-    return trends.cost_headline(_service(spark, tables_dir), prev, cur)
+    return trends.cost_headline(_service(spark, tables_dir, [prev, cur]), prev, cur)
 
 
 def cost_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,32 +149,38 @@ def cost_vs_income_by_producer(spark: SparkSession, tables_dir: str) -> DataFram
 # --- monthly activity --------------------------------------------------------------------------
 
 def monthly_activity_by_type(spark: SparkSession, tables_dir: str, years: Iterable[int] = MONTH_YEARS) -> DataFrame:
+    years = list(years)
     return activity.monthly_activity(_service(spark, tables_dir, years), _months(spark, tables_dir),
                                      "service_type_name", years)
 
 
 def monthly_activity_by_producer(spark: SparkSession, tables_dir: str,
                                  years: Iterable[int] = MONTH_YEARS) -> DataFrame:
+    years = list(years)
     return activity.monthly_activity(_service(spark, tables_dir, years), _months(spark, tables_dir),
                                      "producer", years)
 
 
 def monthly_activity_by_fuel(spark: SparkSession, tables_dir: str, years: Iterable[int] = MONTH_YEARS) -> DataFrame:
+    years = list(years)
     return activity.monthly_activity(_service(spark, tables_dir, years), _months(spark, tables_dir),
                                      "fuel_type", years)
 
 
 def monthly_count_by_producer(spark: SparkSession, tables_dir: str,
                               years: Iterable[int] = MONTH_YEARS) -> DataFrame:
+    years = list(years)
     return activity.monthly_activity(_service(spark, tables_dir, years), _months(spark, tables_dir),
                                      "producer", years, with_average=False)
 
 
 def income_by_month(spark: SparkSession, tables_dir: str, years: Iterable[int] = MONTH_YEARS) -> DataFrame:
+    years = list(years)
     return activity.income_by_month(_income(spark, tables_dir, years), _months(spark, tables_dir), years)
 
 
 def monthly_cost_vs_income(spark: SparkSession, tables_dir: str, years: Iterable[int] = MONTH_YEARS) -> DataFrame:
+    years = list(years)
     return activity.monthly_cost_vs_income(_service(spark, tables_dir, years), _income(spark, tables_dir, years),
                                            _months(spark, tables_dir), years)
 
@@ -205,6 +211,10 @@ def order_models_by_cost(spark: SparkSession, tables_dir: str, year: int = CUR_Y
     return breakdowns.order_models_by_cost(_service(spark, tables_dir, [year]), year)
 
 
+def order_producers_by_cost(spark: SparkSession, tables_dir: str, year: int = CUR_YEAR) -> DataFrame:
+    return breakdowns.order_producers_by_cost(_service(spark, tables_dir, [year]), year)
+
+
 def producer_fuel_share(spark: SparkSession, tables_dir: str, year: int = CUR_YEAR) -> DataFrame:
     return breakdowns.producer_fuel_share(_service(spark, tables_dir, [year]), year)
 
@@ -326,8 +336,17 @@ def rental_quarantine(spark: SparkSession, tables_dir: str, output_path: str | N
 # --- writing jobs --------------------------------------------------------------------------------
 
 def publish_report(spark: SparkSession, tables_dir: str, output_dir: str | None = None, prev: int = PREV_YEAR,
-                   cur: int = CUR_YEAR, years: Iterable[int] = MONTH_YEARS) -> DataFrame:
-    return publish.publish_report(spark, tables_dir, output_dir or scratch_path(spark, "report"), prev, cur, years)
+                   cur: int = CUR_YEAR, years: Iterable[int] = MONTH_YEARS,
+                   partition_by: Mapping[str, str] | None = None) -> DataFrame:
+    """Write every report query as a dataset; ``partition_by`` names a column to split a query's dataset by."""
+    return publish.publish_report(spark, tables_dir, output_dir or scratch_path(spark, "report"), prev, cur, years,
+                                  partition_by)
+
+
+def publish_by_producer(spark: SparkSession, tables_dir: str, output_dir: str | None = None, cur: int = CUR_YEAR,
+                        years: Iterable[int] = MONTH_YEARS) -> DataFrame:
+    """Write the producer-level results split by producer; returns the rows written for each."""
+    return publish.publish_by_producer(spark, _tables(spark, tables_dir), output_dir or scratch_path(spark, "by-producer"), cur, years)
 
 
 def service_mart_by_year(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
@@ -348,10 +367,12 @@ def warehouse_service_extract(spark: SparkSession, tables_dir: str, output_path:
 # --- streaming -----------------------------------------------------------------------------------
 
 def _run_stream(spark: SparkSession, tables_dir: str, table: str, start, work: str | None) -> str:
-    """Stream ``table``'s files from ``tables_dir`` to completion; returns the work folder."""
+    """Stream the files of ``table``, one or many, to completion; returns the work folder. A
+    later run with the same folder only reads files that have arrived since."""
     work = work or scratch_path(spark, f"{table}-stream")
     schema = FACT_SERVICE if table == "fact_service" else FACT_RENTAL
-    source = streams.read_fact_stream(spark, tables_dir, schema, file_glob=f"{table}.parquet")
+    # A pattern, because a plain path to stream from must be a folder; it fits one file and a folder of files.
+    source = streams.read_fact_stream(spark, f"{tables_dir}/{table}.parque[t]", schema)
     query = start(source, f"{work}/table", f"{work}/checkpoint")
     query.awaitTermination()
     return work

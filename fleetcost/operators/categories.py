@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.operators.joins import attach_dimension, small_tables
 from fleetcost.operators.ordering import positions
 from fleetcost.session import ensure_checkpoint_dir
 
@@ -17,7 +16,8 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     column's values are sorted by their UTF-8 bytes. All columns are handled in one scan;
     the distinct values are found with map-side combining and numbered without gathering
     them into one task."""
-    long = (df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    # Distinct combinations first: far fewer rows are then turned into one row per column.
+    long = (df.select(*[F.col(c).cast("string").alias(c) for c in columns]).distinct()
               .unpivot([], list(columns), "column_name", "level")
               .where(F.col("level").isNotNull())
               .distinct())
@@ -31,8 +31,7 @@ def category_levels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def encode_categories(df: DataFrame, codes: Mapping[str, str], levels: DataFrame | None = None) -> DataFrame:
     """Add an integer code column per category column: ``codes`` maps a column to the name
-    of its code column. NULL values get NULL codes. Each level table is joined as a small
-    dimension (broadcast when proven small, salted otherwise). Computed levels are
+    of its code column. NULL values get NULL codes. Computed levels are
     checkpointed once, so the input is scanned once for them however many columns are coded."""
     if levels is None:
         ensure_checkpoint_dir(df.sparkSession)
@@ -40,8 +39,7 @@ def encode_categories(df: DataFrame, codes: Mapping[str, str], levels: DataFrame
     lookups = {column: levels.where(F.col("column_name") == F.lit(column))
                              .select(F.col("level").alias(column), F.col("level_no").alias(code))
                for column, code in codes.items()}
-    small = small_tables(lookups)
     out = df
     for column, lookup in lookups.items():
-        out = attach_dimension(out, lookup, column, how="left", small=small[column])
+        out = out.join(lookup, column, "left")
     return out.select(*df.columns, *codes.values())

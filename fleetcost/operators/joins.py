@@ -1,130 +1,21 @@
-"""Joins of facts to dimensions, sized and skew-aware.
+"""Joins of facts to dimensions and of aggregates to each other.
 
-A dimension is broadcast only after checking that it has at most a given number of rows
-and of (estimated) bytes.
-Larger dimensions are joined by shuffle; then the fact's hottest keys (a few pool cars carry
-a large share of all events) are spread over several reducers by salting, so no single task
-receives a hot key's rows. The salt is a hash of the row, hence deterministic, so a re-run
-task after an executor loss sends every row to the same place again.
+No join here is hinted. Spark broadcasts a side whose measured size is below
+``spark.sql.autoBroadcastJoinThreshold`` and joins larger ones by shuffle, where adaptive
+execution splits the partitions that a hot key fills (a few pool cars carry a large share of all events).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Dimensions with at most this many rows, and at most this many bytes by the estimate of
-# ``row_bytes``, are broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
-# How many of the fact's most frequent keys are salted when the dimension is too big to broadcast.
-DEFAULT_HOT_KEYS = 256
-# How many reducers share each hot key.
-DEFAULT_SALT_BUCKETS = 32
 
-_FIXED_WIDTH = 8
-
-
-def row_bytes(df: DataFrame) -> Column:
-    """Estimated size of a row: the UTF-8 length of every string, binary or nested value (as
-    JSON text) plus eight bytes per column for fixed-width values and overhead."""
-    sizes = []
-    for field in df.schema.fields:
-        c = F.col(f"`{field.name}`")
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
-        elif isinstance(field.dataType, (T.ArrayType, T.MapType, T.StructType)):
-            sizes.append(F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)))
-    return reduce(lambda a, b: a + b, sizes, F.lit(_FIXED_WIDTH * len(df.columns))).cast("long")
-
-
-def small_tables(frames: Mapping[str, DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS,
-                 max_bytes: int = DEFAULT_BROADCAST_BYTES) -> dict[str, bool]:
-    """For each named DataFrame, whether it has at most ``max_rows`` rows and an estimated
-    size (``row_bytes``) of at most ``max_bytes``. All are checked in a single Spark job that
-    reads at most ``max_rows + 1`` rows of each. Streaming frames are never reported small."""
-    static = {name: df for name, df in frames.items() if not df.isStreaming}
-    result = {name: False for name in frames}
-    if not static:
-        return result
-    parts = [df.limit(max_rows + 1).select(F.lit(name).alias("_table"), row_bytes(df).alias("_bytes"))
-             for name, df in static.items()]
-    union = reduce(lambda a, b: a.unionByName(b), parts)
-    sizes = {r["_table"]: (r["_rows"], r["_bytes"]) for r in
-             union.groupBy("_table").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_bytes").alias("_bytes")).collect()}
-    for name in static:
-        rows, size = sizes.get(name, (0, 0))
-        result[name] = rows <= max_rows and (size or 0) <= max_bytes
-    return result
-
-
-def has_at_most(df: DataFrame, max_rows: int, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True if ``df`` has at most ``max_rows`` rows and ``max_bytes`` estimated bytes; reads
-    no more than ``max_rows + 1`` rows."""
-    return small_tables({"df": df}, max_rows, max_bytes)["df"]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
-                      max_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
-    """``df`` with a broadcast hint if it is proven small, else ``df`` unchanged."""
-    if not df.isStreaming and has_at_most(df, max_rows, max_bytes):
-        return F.broadcast(df)
-    return df
-
-
-def salted_join(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                hot_keys: int = DEFAULT_HOT_KEYS, salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                key_source: DataFrame | None = None) -> DataFrame:
-    """Shuffle join on ``key`` in which the fact's ``hot_keys`` most frequent keys are split
-    over ``salt_buckets`` reducers. ``dim`` must have unique keys; its hot rows are
-    replicated once per bucket (at most ``hot_keys * salt_buckets`` extra rows).
-
-    Key frequencies are counted on ``key_source`` (default: ``fact``); passing the raw fact
-    table lets the count read one column instead of re-running the fact's upstream joins.
-    """
-    hot = ((key_source if key_source is not None else fact).groupBy(key).count()
-               .orderBy(F.desc("count"), F.asc(key))
-               .limit(hot_keys)
-               .select(key, F.lit(True).alias("_hot")))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(salt_buckets))
-    salted_fact = (fact.join(F.broadcast(hot), key, "left")
-                       .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0).cast("long")))
-                       .drop("_hot"))
-    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0).cast("long"), F.lit(salt_buckets - 1).cast("long")))
-    salted_dim = (dim.join(F.broadcast(hot), key, "left")
-                     .withColumn("_salt", F.explode(F.coalesce(replicas, F.array(F.lit(0).cast("long")))))
-                     .drop("_hot"))
-    return salted_fact.join(salted_dim, [key, "_salt"], how).drop("_salt")
-
-
-def attach_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-                     hot_keys: int = DEFAULT_HOT_KEYS,
-                     salt_buckets: int = DEFAULT_SALT_BUCKETS,
-                     small: bool | None = None, key_source: DataFrame | None = None) -> DataFrame:
-    """Join a fact to a dimension with a unique ``key``: broadcast when the dimension is
-    proven small, a salted shuffle join otherwise (a plain one for streaming facts).
-
-    ``small`` passes the result of an earlier size check (see ``small_tables``); without it
-    the dimension's size is checked here."""
-    if small is None:
-        small = has_at_most(dim, max_broadcast_rows)
-    if small:
-        return fact.join(F.broadcast(dim), key, how)
-    if fact.isStreaming:
-        return fact.join(dim, key, how)
-    return salted_join(fact, dim, key, how, hot_keys, salt_buckets, key_source)
-
-
-def existence_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def existence_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Keep fact rows whose key occurs in the dimension; no dimension column is added."""
-    keys = dim.select(F.col(dim_key).alias(fact_key))
-    return fact.join(bounded_broadcast(keys, max_broadcast_rows), fact_key, "left_semi")
+    return fact.join(dim.select(F.col(dim_key).alias(fact_key)), fact_key, "left_semi")
 
 
 def align_measures(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:

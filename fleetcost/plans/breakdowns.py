@@ -13,7 +13,7 @@ from fleetcost.functions.aggregates import strict_mean, thousands
 from fleetcost.functions.numeric import percent_of, r_round
 from fleetcost.operators.aggregation import (approx_median, median_stats, strict_window_mean,
                                              strict_window_sum_rounded)
-from fleetcost.operators.ordering import order_by_measure
+from fleetcost.operators.ordering import order_by_measure, positions
 
 
 def cost_breakdown(service: DataFrame, child: str, year: int | None = None, center: str = "median") -> DataFrame:
@@ -81,6 +81,12 @@ def order_models_by_cost(service: DataFrame, year: int) -> DataFrame:
     return ordered.select("model", F.col("mean_service_cost_producer_k").alias("mean_cost_k"), "position")
 
 
+def order_producers_by_cost(service: DataFrame, year: int) -> DataFrame:
+    """Producers by ascending yearly cost (NULL last, ties by producer), numbered from 1."""
+    producers = cost_by_model(service, year, center="mean").select("producer", "service_cost_producer_k").distinct()
+    return positions(producers, [F.col("service_cost_producer_k").asc_nulls_last(), F.col("producer").asc_nulls_last()])
+
+
 def producer_fuel_share(service: DataFrame, year: int) -> DataFrame:
     """Each fuel type's percentage of its producer's (rounded) yearly cost."""
     # Only the totals are used, and they do not depend on the centre; the mean skips the

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.aggregates import strict_sum, thousands
 from fleetcost.functions.text import paste
-from fleetcost.operators.joins import bounded_broadcast
 from fleetcost.operators.ordering import top_k, top_k_per_group
 from fleetcost.operators.presentation import page_rows, search_rows
 from fleetcost.plans.marts import clean_car_dimension
@@ -96,7 +95,7 @@ def cars_without_service(service: DataFrame, dim_car: DataFrame, year: int) -> D
     car-sized tables instead of shuffling every event."""
     serviced = (service.where(F.col("calendar_year") == F.lit(int(year)))
                        .select("car_id").distinct())
-    return clean_car_dimension(dim_car).join(bounded_broadcast(serviced), "car_id", "left_anti")
+    return clean_car_dimension(dim_car).join(serviced, "car_id", "left_anti")
 
 
 def cost_by_car_age(service: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Dimensions are cleaned *before* they are joined, so the regular expressions run once per
 dimension row instead of once per fact row. Facts come first in each join and dimensions
-are attached as broadcast tables when proven small (see ``operators.joins``).
+are attached to them (see ``operators.joins``).
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.text import (FUEL_TYPE_RECODES, SERVICE_TYPE_RECODES, month_label, recode,
                                       strip_whitespace)
-from fleetcost.operators.joins import DEFAULT_BROADCAST_ROWS, attach_dimension, small_tables
+from fleetcost.operators.joins import existence_join
 from fleetcost.schemas import CALENDAR_MONTHS_COLUMNS, RENTAL_INCOME_COLUMNS, SERVICE_EVENTS_COLUMNS
-from fleetcost.sources.tables import column_bounds
 
 
 def clean_car_dimension(dim_car: DataFrame) -> DataFrame:
@@ -54,15 +53,16 @@ def calendar_months(dim_calendar: DataFrame) -> DataFrame:
                     .select(*CALENDAR_MONTHS_COLUMNS))
 
 
-def _year_filter(years: Iterable[int] | None) -> Column | None:
-    if years is None:
-        return None
-    return F.col("calendar_year").isin([int(y) for y in years])
+def _date_id_filter(column: str, years: Iterable[int]) -> Column:
+    """Date-id ranges (``yyyymmdd``) of whole years, a form the Parquet reader can push down."""
+    cond = F.lit(False)
+    for y in sorted(set(years)):
+        cond = cond | F.col(column).between(y * 10000, y * 10000 + 1231)
+    return cond
 
 
 def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,
-                   dim_car: DataFrame, years: Iterable[int] | None = None, keep_date: bool = False,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   dim_car: DataFrame, years: Iterable[int] | None = None, keep_date: bool = False) -> DataFrame:
     """The service mart: one row per service fact matching a calendar day, a service type
     and a car; repeated facts stay repeated and unmatched facts drop.
 
@@ -71,9 +71,8 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
     whitespace. Costs, ids and calendar integers are copied, NULL costs included.
 
     ``years`` restricts the mart to those calendar years. The restriction is applied to the
-    calendar and, as the date-id range of the remaining days, to the fact scan itself, where
-    Parquet skips row groups outside it. ``keep_date`` appends the event's ``service_date_id``.
-    Dimensions with more than ``max_broadcast_rows`` rows are joined by salted shuffle joins.
+    calendar and, as one date-id range per year, to the fact scan itself, where
+    Parquet skips row groups outside them. ``keep_date`` appends the event's ``service_date_id``.
     """
     calendar = dim_calendar.select(
         F.col("date_id").alias("service_date_id"),
@@ -81,21 +80,14 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
         strip_whitespace("month_name").alias("month_name"),
     )
     facts = fact_service.select("service_date_id", "service_type_id", "car_id", "service_cost")
-    year_filter = _year_filter(years)
-    if year_filter is not None:
-        calendar = calendar.where(year_filter)
-        if not facts.isStreaming:
-            lo, hi = column_bounds(calendar, "service_date_id")
-            facts = facts.where(F.col("service_date_id").between(lo, hi) if lo is not None else F.lit(False))
+    if years is not None:
+        years = [int(y) for y in years]
+        calendar = calendar.where(F.col("calendar_year").isin(years))
+        facts = facts.where(_date_id_filter("service_date_id", years))
     types = dim_service_type.select(
         "service_type_id", recode("service_type_name", SERVICE_TYPE_RECODES).alias("service_type_name"))
     cars = clean_car_dimension(dim_car)
-    small = small_tables({"calendar": calendar, "types": types, "cars": cars}, max_broadcast_rows)
-    joined = attach_dimension(facts, calendar, "service_date_id", small=small["calendar"],
-                              key_source=facts.select("service_date_id"))
-    joined = attach_dimension(joined, types, "service_type_id", small=small["types"],
-                              key_source=facts.select("service_type_id"))
-    joined = attach_dimension(joined, cars, "car_id", small=small["cars"], key_source=facts.select("car_id"))
+    joined = facts.join(calendar, "service_date_id").join(types, "service_type_id").join(cars, "car_id")
     return joined.select(*SERVICE_EVENTS_COLUMNS, *(["service_date_id"] if keep_date else []))
 
 
@@ -108,8 +100,7 @@ def _deadline_filter(years: Iterable[int]) -> Column:
 
 
 def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame,
-                  payment_years: Iterable[int] | None = None, keep_car: bool = False, keep_dates: bool = False,
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  payment_years: Iterable[int] | None = None, keep_car: bool = False, keep_dates: bool = False) -> DataFrame:
     """The income mart: one row per rental whose start day is in the calendar and whose car
     exists, dated by its payment deadline (the calendar only filters).
 
@@ -120,16 +111,13 @@ def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: Data
     rentals = fact_rental.select("rental_date_id", "car_id", "rental_amount", "payment_deadline")
     if payment_years is not None:
         rentals = rentals.where(_deadline_filter(payment_years))
-    days = dim_calendar.select(F.col("date_id").alias("rental_date_id"))
     cars = dim_car.select(
         "car_id",
         strip_whitespace("producer").alias("producer"),
         strip_whitespace("model").alias("model"),
         "production_year",
     )
-    small = small_tables({"days": days, "cars": cars}, max_broadcast_rows)
-    rentals = rentals.join(F.broadcast(days) if small["days"] else days, "rental_date_id", "left_semi")
-    joined = attach_dimension(rentals, cars, "car_id", small=small["cars"], key_source=rentals.select("car_id"))
+    joined = existence_join(rentals, dim_calendar, "rental_date_id", "date_id").join(cars, "car_id")
     year = F.year("payment_deadline")
     month = F.month("payment_deadline")
     extra = (["car_id"] if keep_car else []) + (["rental_date_id", "payment_deadline"] if keep_dates else [])

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetcost.plans import activity, breakdowns, cars, marts, trends
@@ -90,6 +91,31 @@ def publish_report(spark: SparkSession, tables_dir: str | None, output_dir: str,
     return spark.createDataFrame(counts, schema)
 
 
+def publish_by_producer(spark: SparkSession, tables, output_dir: str, cur: int = 2022,
+                        years: Iterable[int] = (2021, 2022)) -> DataFrame:
+    """Write each result that has a producer as its own dataset, one folder per producer, replacing all
+    earlier output; returns dataset, producer and ``row_count``, counted from the written files.
+
+    Folders are named by ``producer_folder``, so that a missing producer, an empty name and names that differ
+    only in case stay apart on every file system. Use it to read one producer's part.
+    """
+    service, income, months = stage_marts(spark, tables, scratch_path(spark, "publish-marts"))
+    results = report_queries(service, income, months, cur - 1, cur, years)
+    counts = None
+    for name in ("monthly_activity_by_producer", "cost_by_model", "producer_summary", "cost_by_car", "car_cost_table"):
+        path = f"{output_dir.rstrip('/')}/{name}"
+        write_dataset(results[name]().withColumn("producer_folder", producer_folder(F.col("producer"))), path, ["producer_folder"])
+        written = spark.read.parquet(path).groupBy("producer").agg(F.count(F.lit(1)).alias("row_count"))
+        written = written.select(F.lit(name).alias("dataset"), "producer", "row_count")
+        counts = written if counts is None else counts.unionByName(written)
+    return counts
+
+
+def producer_folder(producer: Column) -> Column:
+    """Name of a producer's folder: ``none`` for a missing one, else ``p`` and the name's bytes in hexadecimal."""
+    return F.coalesce(F.concat(F.lit("p"), F.hex(producer)), F.lit("none"))
+
+
 def service_mart_by_year(spark: SparkSession, tables, output_path: str) -> DataFrame:
     """Write the service mart split into one folder per calendar year, replacing only the
     years present in the input, and return the written table as read back."""

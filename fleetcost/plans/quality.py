@@ -1,7 +1,6 @@
 """Input checks on the star schema: contract violations, quarantined facts, repeated rows.
 
-Every check is a flag computed by left joins against the dimensions' key sets (broadcast
-when proven small, salted otherwise) and summed in one aggregation, so each fact table is
+Every check is a flag computed by left joins against the dimensions' key sets and summed in one aggregation, so each fact table is
 scanned once per query. The contract checks flag distinct service rows weighted by their
 copies, so the repeated-row count comes from the same scan.
 """
@@ -11,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.operators.joins import attach_dimension, small_tables
-
 SERVICE_COLUMNS = ["service_date_id", "service_type_id", "car_id", "service_cost"]
 RENTAL_COLUMNS = ["rental_date_id", "car_id", "rental_amount", "payment_deadline"]
 
@@ -25,22 +22,17 @@ def _key_flags(dim: DataFrame, dim_key: str, fact_key: str, flag: str) -> DataFr
 def flag_service_matches(fact_service: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,
                          dim_car: DataFrame) -> DataFrame:
     """Fact rows with ``_date_ok``, ``_type_ok`` and ``_car_ok`` (TRUE or NULL)."""
-    keys = {"date": _key_flags(dim_calendar, "date_id", "service_date_id", "_date_ok"),
-            "type": _key_flags(dim_service_type, "service_type_id", "service_type_id", "_type_ok"),
-            "car": _key_flags(dim_car, "car_id", "car_id", "_car_ok")}
-    small = small_tables(keys)
-    flagged = attach_dimension(fact_service, keys["date"], "service_date_id", how="left", small=small["date"])
-    flagged = attach_dimension(flagged, keys["type"], "service_type_id", how="left", small=small["type"])
-    return attach_dimension(flagged, keys["car"], "car_id", how="left", small=small["car"])
+    return (fact_service
+            .join(_key_flags(dim_calendar, "date_id", "service_date_id", "_date_ok"), "service_date_id", "left")
+            .join(_key_flags(dim_service_type, "service_type_id", "service_type_id", "_type_ok"), "service_type_id", "left")
+            .join(_key_flags(dim_car, "car_id", "car_id", "_car_ok"), "car_id", "left"))
 
 
 def flag_rental_matches(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame) -> DataFrame:
     """Fact rows with ``_date_ok`` and ``_car_ok`` (TRUE or NULL)."""
-    keys = {"date": _key_flags(dim_calendar, "date_id", "rental_date_id", "_date_ok"),
-            "car": _key_flags(dim_car, "car_id", "car_id", "_car_ok")}
-    small = small_tables(keys)
-    flagged = attach_dimension(fact_rental, keys["date"], "rental_date_id", how="left", small=small["date"])
-    return attach_dimension(flagged, keys["car"], "car_id", how="left", small=small["car"])
+    return (fact_rental
+            .join(_key_flags(dim_calendar, "date_id", "rental_date_id", "_date_ok"), "rental_date_id", "left")
+            .join(_key_flags(dim_car, "car_id", "car_id", "_car_ok"), "car_id", "left"))
 
 
 def service_quarantine(fact_service: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,

@@ -8,20 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing whatever was there before."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet at ``path``, replacing whatever was there before, also
+    partitions that ``df`` no longer has."""
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "static").parquet(path)
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it holds.
 
     Partitions absent from ``df`` keep their earlier content (dynamic partition overwrite),
-    so re-loading one year leaves the other years alone.
+    so re-loading one year leaves the other years alone. Rows are gathered by partition first,
+    large ones in several tasks, so a partition gets a few files, not one from every task.
     """
-    (df.write.mode("overwrite")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_by)
        .parquet(path))

@@ -28,36 +28,34 @@ def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
     return df.select(*[F.col(by_lower[f.name.lower()]).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def range_slices(column: str, lower: int, upper: int, count: int) -> list[str]:
-    """SQL predicates splitting ``column`` into ``count`` contiguous ranges over [lower, upper).
-
-    Together they cover every row exactly once: the first slice also takes NULL and all
-    values below ``lower``, the last everything from its start upward, so out-of-range ids
-    are never lost.
+def balanced_cuts(counts: Mapping[int, int], slices: int) -> list[int]:
+    """Where to cut a column so that no range has more than a ``slices``-th of all rows, unless a
+    single value does. ``counts`` has the rows per value; there can be up to twice as many ranges.
     """
-    if count < 1:
-        raise ValueError("count must be at least 1")
-    if count == 1 or upper <= lower:
+    share, held, cuts = sum(counts.values()) / max(1, slices), 0, []
+    for value in sorted(counts):
+        if held and held + counts[value] > share:
+            cuts.append(value)
+            held = 0
+        held += counts[value]
+    return cuts
+
+
+def range_slices(column: str, cuts: Sequence[int]) -> list[str]:
+    """SQL predicates that split ``column`` at ``cuts``; together they cover every row once,
+    NULL (in the first slice) and values beyond all cuts included."""
+    if not cuts:
         return ["1 = 1"]
-    cuts = sorted({lower + (upper - lower) * i // count for i in range(1, count)})
-    slices = [f"({column} < {cuts[0]} OR {column} IS NULL)"]
-    for lo, hi in zip(cuts, cuts[1:]):
-        slices.append(f"({column} >= {lo} AND {column} < {hi})")
-    slices.append(f"({column} >= {cuts[-1]})")
-    return slices
+    inner = [f"({column} >= {lo} AND {column} < {hi})" for lo, hi in zip(cuts, cuts[1:])]
+    return [f"({column} < {cuts[0]} OR {column} IS NULL)", *inner, f"({column} >= {cuts[-1]})"]
 
 
 class ParquetTables:
     """The five warehouse tables stored as Parquet datasets ``<base>/<table>.parquet``.
 
-    The first read of a path checks the file schema against the declared one (a missing
-    column fails). When names and types agree, later reads pass the declared schema to the
-    reader, which skips re-reading file footers; otherwise the columns are cast on each read.
+    Every read takes the schema from the files as they are then and fails if a declared column is missing.
     """
 
-    # (application id, path) -> True when the stored schema equals the declared one
-    _validated: dict[tuple[str, str], bool] = {}
-
     def __init__(self, spark: SparkSession, base_dir: str, layout: str = "{name}.parquet"):
         self.spark = spark
         self.base_dir = base_dir.rstrip("/")
@@ -66,32 +64,13 @@ class ParquetTables:
     def path(self, name: str) -> str:
         return f"{self.base_dir}/{self.layout.format(name=name)}"
 
-    def _load(self, name: str) -> DataFrame:
-        path, schema = self.path(name), TABLES[name]
-        key = (self.spark.sparkContext.applicationId, path)
-        exact = self._validated.get(key)
-        if exact is None:
-            stored = self.spark.read.parquet(path)
-            df = conform(stored, schema, name)
-            exact = [(f.name, f.dataType) for f in stored.schema.fields] == \
-                    [(f.name, f.dataType) for f in schema.fields]
-            self._validated[key] = exact
-            return df
-        if exact:
-            return self.spark.read.schema(schema).parquet(path)
-        return conform(self.spark.read.parquet(path), schema, name)
-
-    def read(self, name: str, slices: Sequence[str] | None = None) -> DataFrame:
-        """Read a table with its declared schema; ``slices`` reads it as a union of filtered
-        scans, one per predicate (each pushed into the Parquet reader)."""
-        df = self._load(name)
-        if not slices:
-            return df
-        parts = [df.where(F.expr(p)) for p in slices]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+    def read(self, name: str) -> DataFrame:
+        return conform(self.spark.read.parquet(self.path(name)), TABLES[name], name)
+
+    def read_sliced(self, name: str, column: str, slices: int) -> DataFrame:
+        """One scan, dealt out by ranges of ``column``; rows of one date can share several slices."""
+        df = self.read(name)
+        return df.repartitionByRange(slices, F.col(column), F.xxhash64(*df.columns))
 
 
 # What each table's extract selects, with the warehouse's own column spellings aliased to ours.
@@ -109,8 +88,7 @@ WAREHOUSE_QUERIES = {
 class JdbcTables:
     """The five warehouse tables read over JDBC. Connection details are arguments only.
 
-    ``slices`` turns into one JDBC partition per predicate, so large facts are read by many
-    executors in parallel instead of through a single connection.
+    ``read_sliced`` opens one connection per slice, so many executors read a large fact in parallel.
     """
 
     def __init__(self, spark: SparkSession, url: str, properties: Mapping[str, str],
@@ -120,20 +98,22 @@ class JdbcTables:
         self.properties = {"fetchsize": str(fetchsize), **dict(properties)}
         self.queries = {**WAREHOUSE_QUERIES, **dict(queries or {})}
 
-    def read(self, name: str, slices: Sequence[str] | None = None) -> DataFrame:
+    def _load(self, name: str, **options) -> DataFrame:
         table = f"({self.queries[name]}) src_{name}"
-        reader = self.spark.read
-        if slices:
-            raw = reader.jdbc(self.url, table, predicates=list(slices), properties=self.properties)
-        else:
-            raw = reader.jdbc(self.url, table, properties=self.properties)
-        return conform(raw, TABLES[name], name)
-
-
-def column_bounds(df: DataFrame, column: str) -> tuple[int | None, int | None]:
-    """Least and greatest value of a column (one small aggregate; pushed down over JDBC)."""
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return row["lo"], row["hi"]
+        return conform(self.spark.read.jdbc(self.url, table, properties=self.properties, **options), TABLES[name], name)
+
+    def read(self, name: str) -> DataFrame:
+        return self._load(name)
+
+    def read_sliced(self, name: str, column: str, slices: int) -> DataFrame:
+        """The table in ranges of ``column`` (a date id) with about equally many rows each."""
+        return self._load(name, predicates=slice_predicates(self.read(name), column, slices))
+
+
+def slice_predicates(df: DataFrame, column: str, slices: int) -> list[str]:
+    """Predicates for ``slices`` balanced ranges, from the number of rows per date id."""
+    counts = df.where(F.col(column).isNotNull()).groupBy(column).count().collect()
+    return range_slices(column, balanced_cuts({r[0]: r[1] for r in counts}, slices))
 
 
 def read_tables(spark: SparkSession, tables_dir: str) -> ParquetTables:

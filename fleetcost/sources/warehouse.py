@@ -9,34 +9,14 @@ from pyspark.sql import types as T
 
 from fleetcost.schemas import TABLES
 from fleetcost.sources.sinks import row_count, write_dataset
-from fleetcost.sources.tables import column_bounds, range_slices
 
 FACT_SLICE_COLUMNS = {"fact_service": "service_date_id", "fact_rental": "rental_date_id"}
 
 
-def sliced_read(tables, name: str, column: str, slices: int,
-                lower: int | None = None, upper: int | None = None) -> DataFrame:
-    """Read a table as ``slices`` parallel range reads over ``column``.
-
-    Bounds default to the column's least and greatest value (one small aggregate). The
-    first slice also takes NULL and values below ``lower`` and the last everything above,
-    so every row is read exactly once whatever the bounds.
-    """
-    if lower is None or upper is None:
-        lo, hi = column_bounds(tables.read(name), column)
-        lower = lo if lower is None else lower
-        upper = (hi + 1 if hi is not None else None) if upper is None else upper
-    if lower is None or upper is None:
-        return tables.read(name)
-    return tables.read(name, slices=range_slices(column, int(lower), int(upper), slices))
-
-
-def extract_service_facts(spark: SparkSession, tables, output_path: str, slices: int = 16,
-                          lower: int | None = None, upper: int | None = None) -> DataFrame:
+def extract_service_facts(spark: SparkSession, tables, output_path: str, slices: int = 16) -> DataFrame:
     """Read ``fact_service`` in parallel slices of ``service_date_id`` and land it as a
     Parquet dataset, replacing earlier output; returns the landed table."""
-    facts = sliced_read(tables, "fact_service", "service_date_id", slices, lower, upper)
-    write_dataset(facts, output_path)
+    write_dataset(tables.read_sliced("fact_service", "service_date_id", slices), output_path)
     return spark.read.parquet(output_path)
 
 
@@ -48,7 +28,7 @@ def snapshot_tables(spark: SparkSession, tables, output_dir: str, fact_slices: i
 
     def copy(name: str) -> tuple[str, int, int]:
         if name in FACT_SLICE_COLUMNS:
-            df = sliced_read(tables, name, FACT_SLICE_COLUMNS[name], fact_slices)
+            df = tables.read_sliced(name, FACT_SLICE_COLUMNS[name], fact_slices)
         else:
             df = tables.read(name)
         write_dataset(df, f"{out}/{name}")

@@ -60,7 +60,9 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame | None:
     """All stored snapshots, or None if nothing was written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

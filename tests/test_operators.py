@@ -11,23 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetcost.operators.aggregation import median_stats, value_bucket
 from fleetcost.operators.categories import category_levels, encode_categories
-from fleetcost.operators.joins import attach_dimension, salted_join
 from fleetcost.operators.ordering import positions, top_k_per_group
 from fleetcost.operators.presentation import page_rows, search_rows, stack_offsets
-from fleetcost.sources.tables import range_slices
-
-
-def test_salted_join_equals_plain_join_with_a_hot_key(spark):
-    # Key 1 is hot (a third of the rows); key 9 has no dimension row.
-    facts = [(1, i) for i in range(300)] + [(k, i) for k in range(2, 9) for i in range(80)] + [(9, 0), (9, 0)]
-    fact = spark.createDataFrame(facts, "car_id long, v long")
-    dim = spark.createDataFrame([(k, f"car{k}") for k in range(1, 9)], "car_id long, name string")
-    for how in ["inner", "left"]:
-        plain = fact.join(dim, "car_id", how)
-        salted = salted_join(fact, dim, "car_id", how, hot_keys=2, salt_buckets=4)
-        assert sorted(plain.collect()) == sorted(salted.select(*plain.columns).collect())
-    forced = attach_dimension(fact, dim, "car_id", max_broadcast_rows=0, hot_keys=2, salt_buckets=4)
-    assert forced.count() == 300 + 7 * 80
+from fleetcost.sources.tables import slice_predicates
 
 
 def test_positions_number_rows_in_order_across_ranges(spark):
@@ -131,14 +117,13 @@ def test_page_rows(spark):
     assert page_rows(df, "v", True, 4, 4, ["car_id"]).count() == 0
 
 
-def test_range_slices_cover_every_row_once(spark):
-    values = [None, -5, 0, 20160101, 20190615, 20221231, 20230101, 99999999]
+def test_range_slices_cover_every_row_once_and_are_balanced(spark):
+    values = [None, -5, 0, 99999999] + [20160000 + i // 10 for i in range(1000)]
     df = spark.createDataFrame([(v,) for v in values], "d int")
-    slices = range_slices("d", 20160101, 20230101, 5)
-    assert len(slices) == 5
+    slices = slice_predicates(df, "d", 5)
     hits = [df.where(F.expr(p)).count() for p in slices]
-    assert sum(hits) == len(values)
-    assert range_slices("d", 1, 1, 4) == ["1 = 1"]
+    assert sum(hits) == len(values) and max(hits) <= 2 * len(values) / 5
+    assert slice_predicates(df.limit(0), "d", 4) == ["1 = 1"]
 
 
 def test_category_levels_and_codes(spark):
@@ -150,15 +135,12 @@ def test_category_levels_and_codes(spark):
     assert [r.c1_code for r in coded if r.c1 is None] == [None]
 
 
-def test_marts_equal_with_dimensions_joined_by_salted_shuffle(spark, data_root):
-    from fleetcost.plans import marts
-    from fleetcost.sources.tables import ParquetTables
+def test_marts_equal_with_dimensions_joined_by_shuffle(spark, data_root):
+    """Pool cars hold a large share of the facts; with broadcasts off they meet in shuffle joins."""
+    from fleetcost import jobs
 
-    t = ParquetTables(spark, f"{data_root}/sf0.001")
-    args = (t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car"))
-    broadcast = marts.service_events(*args)
-    salted = marts.service_events(*args, max_broadcast_rows=1)
-    assert broadcast.exceptAll(salted).count() == 0 and salted.exceptAll(broadcast).count() == 0
-    rentals = (t.read("fact_rental"), t.read("dim_calendar"), t.read("dim_car"))
-    a, b = marts.rental_income(*rentals), marts.rental_income(*rentals, max_broadcast_rows=1)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    shuffling = spark.newSession()
+    shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    for job in (jobs.service_events, jobs.rental_income, jobs.service_quarantine, jobs.star_schema_checks):
+        rows = [sorted(map(repr, job(s, f"{data_root}/sf0.001").collect())) for s in (spark, shuffling)]
+        assert rows[0] == rows[1], job.__name__
