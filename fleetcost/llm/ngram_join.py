@@ -8,7 +8,8 @@ gives the same pairs.
 
 Texts with the same set are one node. A large group of near copies would share its prefixes in
 all pairs, so each document is first compared with the head of its group alone; afterwards only
-documents that are not yet linked to the same head are compared.
+documents that are not yet linked to the same head are compared. A suffix filter spares most of
+these comparisons: each set carries a small map of bits, and where two maps differ the sets do.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
 COUNTED = 0.3  # share of the hashes that are counted
 TEXT_AT_ONCE = 1 << 20  # characters hashed together
+BITS = 512  # of the map that bounds how far two sets differ
 
 
 def _groups_of(batch: pa.RecordBatch) -> Iterator[tuple[list, list]]:
@@ -50,6 +52,12 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate(arrays).view(np.int64) if offsets[-1] else pa.array([], pa.int64()))
 
 
+def _parities(hashes: np.ndarray) -> np.ndarray:
+    """A bit for each of BITS groups of hashes: whether the set has an odd number of them."""
+    odd = np.bincount((hashes >> np.uint64(20)).astype(np.int64) % BITS, minlength=BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.uint64)
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
     """Per document: the size of its set, a digest of the set, and the hashes that can be in its prefix."""
     limit = np.uint64(COUNTED * 2**64)
@@ -63,11 +71,12 @@ def _signatures(docs: DataFrame) -> DataFrame:
                     [pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                      pa.array(counted, pa.int64()),
+                     _lists([_parities(s) for s in sets]),
                      _lists([s[:max(c, _prefix(len(s)))] for s, c in zip(sets, counted)])],
-                    names=["doc_id", "n", "digest", "n_counted", "hashes"])
+                    names=["doc_id", "n", "digest", "n_counted", "bits", "hashes"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n long, digest binary, n_counted long, hashes array<long>")
+        run, "doc_id long, n long, digest binary, n_counted long, bits array<long>, hashes array<long>")
 
 
 def _prefix(n: int) -> int:
@@ -85,28 +94,31 @@ def _sets(docs: DataFrame) -> DataFrame:
 
 
 def _prefixes(nodes: DataFrame) -> DataFrame:
-    """Rows (h, id, n, position): the shingles in each set's prefix that another set has as well."""
+    """Rows (h, id, n, bits, position): the shingles in each set's prefix that another set has as well."""
     limit = int(COUNTED * 2**64)
     rows = nodes.select(F.explode("hashes").alias("h"), "id")
     shared = rows.groupBy("h").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
     # Hashes are unsigned; the counted ones are below 2**63 and so not negative here.
     rank = F.when((F.col("h") >= 0) & (F.col("h") < limit), F.col("df")).otherwise(F.lit(2**62))
     lists = rows.join(shared, "h").groupBy("id").agg(F.array_sort(F.collect_list(F.struct(rank.alias("df"), "h"))).alias("shared"))
-    sets = nodes.select("id", "n", "n_counted").join(lists, "id")
+    sets = nodes.select("id", "n", "n_counted", "bits").join(lists, "id")
     uncounted = F.size(F.filter("shared", lambda s: s["df"] == 2**62))
     own = F.col("n_counted") - (F.size("shared") - uncounted)  # counted shingles of this set alone; they come first
     length = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
     return (sets.withColumn("own", own).withColumn("length", length).where("own < length")
-            .select("id", "n", "n_counted", "own", "length", F.posexplode("shared").alias("i", "s"))
+            .select("id", "n", "bits", "n_counted", "own", "length", F.posexplode("shared").alias("i", "s"))
             .withColumn("position", F.when(F.col("s.df") == 2**62, F.col("n_counted")).otherwise(F.col("own") + F.col("i")))
-            .where("position < length").select(F.col("s.h").alias("h"), "id", "n", "position"))
+            .where("position < length").select(F.col("s.h").alias("h"), "id", "n", "bits", "position"))
 
 
 def _may_be_similar(a: str, b: str) -> Column:
-    """Length filter and positional filter: what follows the common shingle must suffice."""
+    """Length filter, positional filter (what follows the common shingle must suffice) and suffix
+    filter (similar sets differ in few elements, and maps of bits never differ in more places)."""
     n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
     rest = F.least(n - F.col(f"{a}.position"), m - F.col(f"{b}.position"))
-    return (100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * rest >= PERCENT * (n + m))
+    apart = sum((F.bit_count(F.get(f"{a}.bits", F.lit(i)).bitwiseXOR(F.get(f"{b}.bits", F.lit(i)))) for i in range(BITS // 64)), F.lit(0))
+    return ((100 * F.least(n, m) >= PERCENT * F.greatest(n, m)) & ((100 + PERCENT) * rest >= PERCENT * (n + m))
+            & ((100 + PERCENT) * apart <= (100 - PERCENT) * (n + m)))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -128,11 +140,11 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     signatures = staged(_signatures(docs), "shingle-signatures")
     with_id = signatures.where("doc_id IS NOT NULL AND n > 0")
     copies = with_id.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    nodes = with_id.join(copies, "digest").where("doc_id = id").select("id", "n", "n_counted", "hashes")
+    nodes = with_id.join(copies, "digest").where("doc_id = id").select("id", "n", "n_counted", "bits", "hashes")
     prefixes = staged(_prefixes(nodes), "shingle-prefixes")
 
     # Each set against the head it shares most with.
-    heads = prefixes.groupBy("h").agg(F.min(F.struct("id", "n", "position")).alias("head"))
+    heads = prefixes.groupBy("h").agg(F.min(F.struct("id", "n", "bits", "position")).alias("head"))
     near = (prefixes.alias("p").join(heads.select("h", "head.*").alias("q"), "h").where("q.id < p.id").where(_may_be_similar("p", "q"))
             .groupBy(F.col("p.id").alias("b"), F.col("q.id").alias("a")).count()
             .groupBy("b").agg(F.max_by("a", F.struct("count", F.negate("a"))).alias("a")).select("a", "b"))
