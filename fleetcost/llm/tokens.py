@@ -26,17 +26,17 @@ class WordEncoder:
 
     A byte-level BPE tokenizer cuts a text before every space that follows another character,
     so the ids of a text are the ids of its words, each with its leading space, in a row. Long
-    runs of white space are the exception: such texts are encoded whole.
+    runs of white space, also at the end, and strings of special tokens are the exception: such
+    texts are encoded whole.
     """
 
-    _long_gap = re.compile(r"\s\s\s")
-
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True  # their strings inside a text are plain text
+        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([r"\s\s\s", r"\s\s\Z", *special]))
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words: dict[str, bytes] = {}
 
@@ -46,7 +46,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as an array of ``dtype``; an empty text has none."""
-        whole = {i for i, t in enumerate(texts) if self._long_gap.search(t)}
+        whole = {i for i, t in enumerate(texts) if self._whole.search(t)}
         split = [[t] if i in whole else t.split(" ") for i, t in enumerate(texts)]
         heads = self._encode_whole([words[0] for words in split])
         tails = [words[1:] for words in split]

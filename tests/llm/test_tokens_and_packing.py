@@ -14,7 +14,7 @@ from fleetcost.session import scratch_path
 
 SCHEMA = "doc_id long, text string, start string"
 TEXTS = ["", None, "one two  three   four\n\n  five \n six", " leading", "trailing ", "word " * 3000, "ü€𝄞 mixed, don't!", "a\tb \x1c c", "x" * 5000,
-         "end <|endoftext|> of", "same", "same"]
+         "end <|endoftext|> of", "gap  <|endoftext|>", "two spaces at the end  ", "line feed and space\n ", "same", "same"]
 
 
 @pytest.fixture(scope="module")
@@ -25,9 +25,7 @@ def docs(spark):
 def expected(text):
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
-    return tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
+    return Tokenizer.from_file(default_tokenizer()).encode(text or "", add_special_tokens=False).ids + [0]
 
 
 def test_cached_words_give_the_ids_of_the_whole_text():
