@@ -14,6 +14,7 @@ END_ID = 0
 # Words kept per Python worker; beyond it the cache starts anew, which bounds its memory.
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
+WORDS_AT_ONCE = 1000
 
 
 def default_tokenizer() -> str:
@@ -30,13 +31,14 @@ class WordEncoder:
     texts are encoded whole.
     """
 
+    _gap = re.compile(r"\s (?:\s|\Z)")
+
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        special = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
-        self._whole = re.compile("|".join([r"\s\s\s", r"\s\s\Z", *special]))
+        self._special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._words: dict[str, bytes] = {}
 
@@ -44,16 +46,30 @@ class WordEncoder:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a leading space. Many go into one text, held apart by a special token,
+        because each call for a text costs more than a word does."""
+        if not self._special:
+            return self._encode_whole([f" {w}" for w in words])
+        mark, mark_id = next(iter(self._special.items()))
+        out: list[bytes] = []
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            ids, = self._encode_whole([f"{mark} ".join(["", *words[first:first + WORDS_AT_ONCE]])])
+            width = self.dtype.itemsize
+            at = (np.flatnonzero(np.frombuffer(ids, self.dtype) == mark_id) * width).tolist()
+            out += [ids[a + width:b] for a, b in zip(at, [*at[1:], len(ids)])]
+        return out
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as an array of ``dtype``; an empty text has none."""
-        whole = {i for i, t in enumerate(texts) if self._whole.search(t)}
+        whole = {i for i, t in enumerate(texts) if self._gap.search(t) or any(s in t for s in self._special)}
         split = [[t] if i in whole else t.split(" ") for i, t in enumerate(texts)]
         heads = self._encode_whole([words[0] for words in split])
         tails = [words[1:] for words in split]
         if len(self._words) > CACHED_WORDS:
             self._words.clear()
         missing = list(set().union(*tails).difference(self._words))
-        found = dict(zip(missing, self._encode_whole([f" {w}" for w in missing])))
+        found = dict(zip(missing, self._encode_words(missing)))
         self._words.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_LENGTH)
         long_words = {w: ids for w, ids in found.items() if len(w) > CACHED_LENGTH}
         lookup = ({**self._words, **long_words} if long_words else self._words).__getitem__
