@@ -3,7 +3,8 @@
 Certain patterns always count. Further candidates, which also match harmless text, count only if
 their value looks random and belongs to one owner: the hashes of all candidates are aggregated over
 the corpus by distinct repositories and owners, and a value that several owners hold is an example
-from documentation, not somebody's key. Values leave the tasks as hashes only.
+from documentation, not somebody's key. A document that others copied counts as one place, so a key
+stays somebody's key however often its document is copied. Values leave the tasks as hashes only.
 """
 
 from __future__ import annotations
@@ -14,12 +15,15 @@ from collections import Counter
 from collections.abc import Iterator
 from math import log2
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcost.llm.columns import staged
+from fleetcost.llm.components import connected_components
+from fleetcost.llm.shingles import shingle_sets
 
 # kind: pattern, group that holds the value, its least length
 CERTAIN = {
@@ -38,6 +42,12 @@ MIN_ENTROPY = 3.0  # bits per character of a value that looks random
 MAX_OWNERS = 1
 ROWS_AT_ONCE = 256
 
+# Texts are copies if one of BANDS groups of least shingle hashes agrees: 99.9% of those with 80%
+# of their shingles in common, 2% of those with 20%. Shorter texts may agree by chance.
+SHINGLE_WORDS, LEAST_SHINGLES = 5, 16
+BANDS, BAND_HASHES = 12, 4
+_FACTORS = np.random.default_rng(1).integers(0, 2**63, BANDS * BAND_HASHES, np.uint64) * np.uint64(2) + np.uint64(1)
+
 _SPAN = pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string()), ("random", pa.bool_())])
 _SPAN_SQL = "array<struct<start: long, kind: int, end: long, value: string, random: boolean>>"
 
@@ -58,16 +68,46 @@ def find_spans(text: str) -> list[tuple[int, int, int, str, bool]]:
     return sorted(spans)
 
 
+def copy_bands(text: str) -> list[int]:
+    """Hashes of which copies of a text, also slightly edited ones, share at least one; none for a short text."""
+    shingles = shingle_sets([text], SHINGLE_WORDS)[0]
+    if len(shingles) < LEAST_SHINGLES:
+        return []
+    least = np.array([(shingles * f).min() for f in _FACTORS]).reshape(BANDS, BAND_HASHES)
+    return [int.from_bytes(hashlib.blake2b(bytes([i]) + band.tobytes(), digest_size=8).digest(), "big", signed=True)
+            for i, band in enumerate(least)]
+
+
+def _copy_groups(findings: DataFrame) -> DataFrame:
+    """Rows (text_id, copy) for the texts that have edited copies; ``copy`` is the same for all of a group."""
+    bands = findings.select("text_id", F.explode("bands").alias("band")).distinct()
+    heads = bands.groupBy("band").agg(F.min("text_id").alias("head"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    edges = bands.join(heads, "band").select(F.col("text_id").alias("a"), F.col("head").alias("b"))
+    return connected_components(edges).select(F.col("node").alias("text_id"), F.col("component").alias("copy"))
+
+
 def value_owners(findings: DataFrame) -> DataFrame:
-    """Per hashed value: in how many distinct repositories and of how many distinct owners it occurs."""
-    places = findings.select(F.explode("spans.value").alias("value"), "repository", "owner").distinct()
+    """Per hashed value: in how many distinct repositories and of how many distinct owners it occurs.
+
+    Copies of one document count once, for the one of their owners who has the value in most documents.
+    """
+    findings = findings.where(F.size("spans") > 0).withColumn("text_id", F.when(F.size("bands") > 0, F.xxhash64("bands")))
+    holders = (findings.join(_copy_groups(findings), "text_id", "left").withColumn("copy", F.coalesce("copy", "text_id"))
+               .select(F.explode("spans.value").alias("value"), "repository", "owner", "copy",
+                       F.when(F.col("copy").isNull(), F.struct("repository", "owner")).alias("alone")).distinct())
+    documents = (holders.select("value", "owner", "copy", "alone").distinct().groupBy(F.col("value").alias("_value"), F.col("owner").alias("_owner"))
+                 .agg(F.count(F.lit(1)).alias("documents")))
+    places = (holders.join(documents, (F.col("value") == F.col("_value")) & F.col("owner").eqNullSafe(F.col("_owner")))
+              .groupBy("value", "copy", "alone").agg(F.max(F.struct("documents", "owner", "repository")).alias("place"))
+              .select("value", "place.owner", "place.repository").distinct())
     by_owner = places.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
     return by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
 
 
 def find_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners: int = MAX_OWNERS) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``spans``, an array in text order of start, kind (a position
-    in KINDS), end, owners, repositories and ``live``: looks random and has few owners.
+    in KINDS), end, owners, repositories and ``live``: looks random and has few owners. Copies of a
+    document count as one place (see ``value_owners``).
 
     Spans of certain kinds are always there, others only if live. A null text has none; null ids,
     repositories and owners are values like others; repeated rows are each returned.
@@ -77,14 +117,16 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners:
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(first, ROWS_AT_ONCE)
-                spans = [[dict(zip(("start", "kind", "end", "value", "random"), s)) for s in find_spans(t or "")] for t in part.column(3).to_pylist()]
+                texts = [t or "" for t in part.column(3).to_pylist()]
+                spans = [[dict(zip(("start", "kind", "end", "value", "random"), s)) for s in find_spans(t)] for t in texts]
+                bands = [copy_bands(t) if s else [] for t, s in zip(texts, spans)]
                 rows = pa.array(range(row, row + part.num_rows), pa.int64())
                 row += part.num_rows
-                yield pa.RecordBatch.from_arrays([rows, *part.columns[:3], pa.array(spans, pa.list_(_SPAN))],
-                                                 names=["row", "doc_id", "repository", "owner", "spans"])
+                yield pa.RecordBatch.from_arrays([rows, *part.columns[:3], pa.array(spans, pa.list_(_SPAN)), pa.array(bands, pa.list_(pa.int64()))],
+                                                 names=["row", "doc_id", "repository", "owner", "spans", "bands"])
 
     texts = docs.select(F.col("doc_id").cast("long"), repository.cast("string").alias("repository"), owner.cast("string").alias("owner"), "text")
-    found = staged(texts.mapInArrow(scan, f"row long, doc_id long, repository string, owner string, spans {_SPAN_SQL}"), "secret-spans")
+    found = staged(texts.mapInArrow(scan, f"row long, doc_id long, repository string, owner string, spans {_SPAN_SQL}, bands array<long>"), "secret-spans")
     spans = found.select("row", F.explode("spans").alias("s")).select("row", "s.*").join(value_owners(found), "value")
     live = F.col("random") & (F.col("owners") <= max_owners)
     judged = (spans.withColumn("live", live).where((F.col("kind") < len(CERTAIN)) | F.col("live")).groupBy("row")
