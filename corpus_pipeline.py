@@ -12,7 +12,7 @@ from fleetcost.llm.columns import staged
 from fleetcost.llm.line_dedup import drop_repeated_lines
 from fleetcost.llm.mixing import sample_to_targets
 from fleetcost.llm.ngram_join import keep_one_of_each_group
-from fleetcost.llm.packing import pack, token_pieces
+from fleetcost.llm.packing import pack, packed_sequences, token_pieces
 from fleetcost.llm.quality import drop_low_quality
 
 
@@ -39,9 +39,8 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece of every document in sequences of 2048 tokens."""
-    pieces = token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, ["doc_id", "piece"])
+    """Sequences of up to 2048 token ids, with the pieces of documents that each holds."""
+    return packed_sequences(pack(token_pieces(docs), ["doc_id", "piece"]))
 
 
 STAGES = [

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetcost.llm.line_dedup import drop_repeated_lines
 from fleetcost.llm.mixing import sample_to_targets
 from fleetcost.llm.ngram_join import similar_groups
-from fleetcost.llm.packing import pack, token_pieces
+from fleetcost.llm.packing import pack, packed_sequences, token_pieces
 from fleetcost.llm.quality import assess_quality
 from fleetcost.llm.secrets import CERTAIN, find_secrets, span_text
 from fleetcost.llm.token_records import read_token_records, write_token_records
@@ -28,9 +28,12 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in packed sequences of 2048 tokens."""
-    pieces = token_pieces(_documents(spark, tables_dir)).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack(pieces, ["doc_id", "piece"])
+    """Where each piece of each document lies in packed sequences of 2048 tokens, with the checksum of its ids there."""
+    sequences = packed_sequences(pack(token_pieces(_documents(spark, tables_dir)), ["doc_id", "piece"]))
+    ids = lambda p: F.substr("ids", (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int"))
+    pieces = F.transform("pieces", lambda p: F.struct(p.alias("at"), F.crc32(ids(p)).alias("ids_crc32")))
+    return sequences.select("sequence_id", F.explode(pieces).alias("p")).select(
+        "p.at.doc_id", "p.at.piece", "p.at.start", "p.at.length", "p.ids_crc32", "sequence_id", "p.at.offset")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetcost.llm.columns import staged
 from fleetcost.llm.tokens import END_ID, default_tokenizer, encode_documents
 
 CAPACITY = 2048
@@ -105,14 +106,15 @@ def pack(pieces: DataFrame, keys: list[str], length: str = "length", capacity: i
     """
     spark = pieces.sparkSession
     size = F.col(length).cast("long")
-    pieces = pieces.drop("sequence_id", "offset").checkpoint()
+    pieces = pieces.drop("sequence_id", "offset")
+    pieces = staged(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     counts = {r[0]: r[1] for r in pieces.where(size.between(1, capacity)).groupBy(size).count().collect()}
     groups = max(1, -(-max(counts.values(), default=0) // RANKED_TOGETHER))
 
-    # Rank within a length: position in a hash group, after the groups before it.
-    ranked = (pieces.withColumn("_length", size)
+    # Rank within a length: position in a hash group, after the groups before it. Only keys are sorted, not what the pieces hold.
+    ranked = (pieces.select("_row", *keys, size.alias("_length"))
               .withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int"))
-              .withColumn("_position", F.row_number().over(Window.partitionBy("_length", "_group").orderBy(*keys)) - 1))
+              .withColumn("_position", F.row_number().over(Window.partitionBy("_length", "_group").orderBy(*keys, "_row")) - 1))
     by_group = (pieces.groupBy(size.alias("_length"), F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("int").alias("_group"))
                 .agg(F.count(F.lit(1)).alias("_n")))
     before = by_group.select("_length", "_group", (F.sum("_n").over(
@@ -127,12 +129,17 @@ def pack(pieces: DataFrame, keys: list[str], length: str = "length", capacity: i
               .withColumn("i", F.explode(F.sequence(F.col("from"), F.least(F.col("from") + step, F.col("number")) - 1)))
               .select("_length", (F.col("first_rank") + F.col("i")).alias("_rank"),
                       (F.col("first_sequence") + F.col("i")).alias("sequence_id"), "offset"))
-    return ranked.join(places, ["_length", "_rank"], "left").drop("_length", "_rank")
+    # Written first, so that Spark knows its size and need not shuffle the pieces to join a small one.
+    placed = staged(ranked.join(places, ["_length", "_rank"]).select("_row", "sequence_id", "offset"), "piece-places")
+    return pieces.join(placed, "_row", "left").drop("_row")
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """The packed token ids: one row per sequence with ``ids`` (binary) and the ``doc_ids`` in it, in order."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    """The packed token ids: one row per sequence with ``ids`` (binary), the ``doc_ids`` in it, in order,
+    and ``pieces``, which tells for each of them where it lies in the sequence and in its document."""
+    places = ["offset", "doc_id", "piece", "start", "length"]
+    parts = F.array_sort(F.collect_list(F.struct(*places, "ids")))
     return (packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts.alias("parts"))
             .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"),
+                    F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in places])).alias("pieces"),
                     F.aggregate("parts", F.lit(b""), lambda all_, p: F.concat(all_, p["ids"])).alias("ids")))

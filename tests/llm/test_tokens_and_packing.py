@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fleetcost.llm import packing, token_records
+import corpus_pipeline
+from fleetcost.llm import jobs, packing, token_records
 from fleetcost.llm.tokens import default_tokenizer, encode_documents
 from fleetcost.session import scratch_path
 
@@ -93,6 +94,21 @@ def test_packing_places_every_piece_once_and_without_gaps(spark, docs):
         k: zlib.crc32(b"".join(r["ids"] for r in sorted(v, key=lambda r: r["offset"]))) for k, v in by_sequence.items()}
 
 
+def test_sequences_hold_the_tokens_of_all_documents(spark, docs, tmp_path):
+    texts = {100 - i: t for i, t in enumerate(TEXTS)} | {None: "no id"}
+    found, checksums = {}, {}
+    for r in corpus_pipeline.packed(spark, docs, "").collect():
+        ids = np.frombuffer(r["ids"], "<u4").tolist()
+        assert len(ids) == sum(p["length"] for p in r["pieces"]) <= packing.CAPACITY
+        for p in r["pieces"]:
+            piece = ids[p["offset"]:p["offset"] + p["length"]]
+            found.setdefault(p["doc_id"], {})[p["start"]] = piece
+            checksums[p["doc_id"], p["piece"]] = zlib.crc32(np.array(piece, "<u4").tobytes())
+    assert {k: sum((v[s] for s in sorted(v)), []) for k, v in found.items()} == {k: expected(t) for k, t in texts.items()}
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r["doc_id"], r["piece"]): r["ids_crc32"] for r in jobs.packed_documents(spark, str(tmp_path)).collect()} == checksums
+
+
 def test_equal_pieces_and_pieces_that_fit_nowhere(spark):
     rows = spark.createDataFrame([(1, 3)] * 5 + [(2, None), (3, 0), (4, 11)], "k long, length long")
     out = packing.pack(rows, ["k"], capacity=10)
