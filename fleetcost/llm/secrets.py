@@ -32,10 +32,10 @@ CERTAIN = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 CANDIDATES = {
-    "private": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----"), 0, 60),
-    "login": (re.compile(r"://[^\s/:@]{1,64}:([^\s/@]{6,128})@"), 1, 6),
+    "private": (re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----(?:BEGIN|END) ))*+-----END [A-Z ]*PRIVATE KEY-----"), 0, 60),
+    "login": (re.compile(r"://[^\s/:@]*:([^\s/@]{6,})@"), 1, 6),
     "bearer": (re.compile(r"\b[Bb]earer ([A-Za-z0-9+/_.=-]{16,})"), 1, 16),
-    "random": (re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,40}[0-9])[A-Za-z0-9+/_-]{24,}(?![A-Za-z0-9+/_-])"), 0, 24),
+    "random": (re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{24,}(?![A-Za-z0-9+/_-])"), 0, 24),
 }
 KINDS = [*CERTAIN, *CANDIDATES]
 MIN_ENTROPY = 3.0  # bits per character of a value that looks random
