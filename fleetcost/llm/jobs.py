@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcost.llm.alignment import align_tokenizers
+from fleetcost.llm.columns import staged
 from fleetcost.llm.line_dedup import drop_repeated_lines
 from fleetcost.llm.mixing import sample_to_targets
 from fleetcost.llm.ngram_join import similar_groups
@@ -12,6 +14,7 @@ from fleetcost.llm.packing import pack, packed_sequences, token_pieces
 from fleetcost.llm.quality import assess_quality
 from fleetcost.llm.secrets import CERTAIN, find_secrets, span_text
 from fleetcost.llm.token_records import read_token_records, write_token_records
+from fleetcost.llm.top_k import bit_sliced_index, quantised, top_k
 from fleetcost.session import scratch_path
 
 
@@ -63,3 +66,14 @@ def secrets_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{name}") for kind, name in enumerate(CERTAIN)]
     return found.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentence-piece tokenizer correspond in each document."""
+    return align_tokenizers(_documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product, in steps of 1/64, for every twentieth vector."""
+    vectors = staged(quantised(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), scale=64), "quantised-vectors")
+    return top_k(staged(bit_sliced_index(vectors), "bit-slices"), vectors.where("vec_id % 20 = 0"))
