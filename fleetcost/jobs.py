@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcost.operators.categories import category_levels as levels_of
 from fleetcost.operators.categories import encode_categories as encode
-from fleetcost.plans import activity, breakdowns, cars, marts, publish, quality, receivables, trends
+from fleetcost.plans import activity, breakdowns, cars, marts, publish, quality, receivables, sketches, spending, trends, usage
 from fleetcost.schemas import FACT_RENTAL, FACT_SERVICE
 from fleetcost.session import scratch_path
 from fleetcost.sources.sinks import write_dataset
@@ -74,6 +74,13 @@ def clean_car_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.clean_car_dimension(_tables(spark, tables_dir).read("dim_car"))
 
 
+def _dated_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The service mart with the day of each event."""
+    t = _tables(spark, tables_dir)
+    return marts.service_events(t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"),
+                                t.read("dim_car"), keep_date=True)
+
+
 # --- yearly trends -----------------------------------------------------------------------------
 
 def cost_two_years(spark: SparkSession, tables_dir: str, prev: int = PREV_YEAR, cur: int = CUR_YEAR) -> DataFrame:
@@ -268,10 +275,7 @@ def top_cars_by_producer(spark: SparkSession, tables_dir: str, year: int = CUR_Y
 
 
 def service_interval_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    service = marts.service_events(t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"),
-                                   t.read("dim_car"), keep_date=True)
-    return cars.service_interval_days(service)
+    return cars.service_interval_days(_dated_service(spark, tables_dir))
 
 
 def car_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -292,6 +296,68 @@ def payment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return receivables.payment_terms(rentals)
 
 
+def time_to_next_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long cars of each model go until their next service, those still waiting included."""
+    return cars.time_to_next_service(_dated_service(spark, tables_dir), _tables(spark, tables_dir).read("dim_calendar"))
+
+
+# --- controlling ---------------------------------------------------------------------------------
+
+def unusual_service_costs(spark: SparkSession, tables_dir: str, times: int = 5) -> DataFrame:
+    """Services that cost more than ``times`` what they usually do on the model, for invoice control."""
+    return spending.unusual_service_costs(_dated_service(spark, tables_dir), times)
+
+
+def cost_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service cost from the whole fleet down to one model's service type, for drill-down."""
+    return spending.cost_rollup(_service(spark, tables_dir))
+
+
+def service_cost_forecast(spark: SparkSession, tables_dir: str, year: int = CUR_YEAR) -> DataFrame:
+    """Each month's expected service cost per type, for the maintenance budget of ``year``."""
+    return spending.service_cost_forecast(_service(spark, tables_dir), year)
+
+
+def cost_sketches(spark: SparkSession, tables_dir: str, from_month: int = 202101, to_month: int = 202212,
+                  output_path: str | None = None) -> DataFrame:
+    """Write the monthly cost summaries of every model and read a period's percentiles from them."""
+    path = output_path or scratch_path(spark, "cost-sketches")
+    sketches.write_cost_sketches(_service(spark, tables_dir), path)
+    return sketches.cost_percentiles(spark, path, from_month, to_month)
+
+
+# --- use of the cars -----------------------------------------------------------------------------
+
+def service_during_rental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Services dated while the car was out with a customer: repairs to bill on, or wrong dates."""
+    t = _tables(spark, tables_dir)
+    return usage.service_during_rental(_dated_service(spark, tables_dir), t.read("fact_rental_period"), t.read("dim_calendar"))
+
+
+def fleet_utilisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rented days beside service events per car and month."""
+    t = _tables(spark, tables_dir)
+    return usage.fleet_utilisation(_dated_service(spark, tables_dir), t.read("fact_rental_period"), t.read("dim_calendar"), t.read("dim_car"))
+
+
+def cost_per_rental_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service cost per rented day for each model and year."""
+    t = _tables(spark, tables_dir)
+    return usage.cost_per_rental_day(fleet_utilisation(spark, tables_dir), t.read("dim_calendar"), t.read("dim_car"))
+
+
+def peak_cars_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most cars of each producer out on one day of every month, for sizing the fleet."""
+    t = _tables(spark, tables_dir)
+    return usage.peak_cars_out(t.read("fact_rental_period"), t.read("dim_calendar"), t.read("dim_car"))
+
+
+def next_service_after_rental(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The car's next service after each returned rental, with its delay and cost."""
+    t = _tables(spark, tables_dir)
+    return usage.next_service_after_rental(_dated_service(spark, tables_dir), t.read("fact_rental_period"), t.read("dim_calendar"), t.read("dim_car"))
+
+
 # --- categories ----------------------------------------------------------------------------------
 
 def category_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -408,3 +474,12 @@ def rental_income_stream(spark: SparkSession, tables_dir: str, work: str | None
     work = _run_stream(spark, tables_dir, "fact_rental",
                        lambda src, out, ck: streams.rental_income_stream(src, *dims, out, ck), work)
     return streams.rental_income_table(spark, f"{work}/table")
+
+
+def service_once_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Stream the facts into a table in which those delivered more than once stand once."""
+    t = _tables(spark, tables_dir)
+    dims = (t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car"))
+    work = _run_stream(spark, tables_dir, "fact_service",
+                       lambda src, out, ck: streams.service_once_stream(src, *dims, out, ck), work)
+    return streams.service_once_table(spark, f"{work}/table")

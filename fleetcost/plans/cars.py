@@ -17,7 +17,6 @@ CAR_TABLE_COLUMNS = ["calendar_year", "producer", "model", "car_id", "production
                      "mean_service_cost_car", "total_service_cost_car"]
 
 
-
 def _costliest_first():
     return F.col("total_service_cost_car").desc_nulls_last()
 
@@ -178,3 +177,30 @@ def car_margin(service: DataFrame, income_with_cars: DataFrame) -> DataFrame:
         F.coalesce("rentals", F.lit(0).cast("long")).alias("rentals"),
         (rental_income - service_cost).cast("decimal(28,2)").alias("margin"),
     )
+
+
+def time_to_next_service(service_with_dates: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+    """How long cars of each model go between services of one type, from completed and still open intervals.
+
+    Each day with a service starts an interval, which lasts until the car's next such day or stays open until
+    the calendar ends. Leaving out open intervals would make waits look short, so the share still waiting
+    after some days is a Kaplan-Meier estimate: at every length at which intervals were completed, the share
+    completed of all that lasted so long. ``median_days`` is when half are over (NULL if never),
+    ``waiting_after_year`` the share still waiting after 365 days.
+
+    Intervals are counted per length first, so the windows run over at most one row per calendar day.
+    """
+    day = lambda c: F.to_date(c.cast("string"), "yyyyMMdd")
+    keys = ["service_type_name", "producer", "model"]
+    last = dim_calendar.agg(F.max("date_id")).first()[0]
+    order = Window.partitionBy("car_id", "service_type_name").orderBy("service_date_id")
+    days = service_with_dates.select("car_id", *keys, "service_date_id").distinct().withColumn("next", F.lead("service_date_id").over(order))
+    length = F.datediff(day(F.coalesce("next", F.lit(last))), day(F.col("service_date_id")))
+    lengths = days.groupBy(*keys, length.alias("days")).agg(F.count("next").alias("completed"), F.count(F.lit(1)).alias("n"))
+    as_long = F.sum("n").over(Window.partitionBy(*keys).orderBy(F.desc("days")))
+    waiting = F.product("stay").over(Window.partitionBy(*keys).orderBy("days"))
+    shares = lengths.withColumn("stay", 1 - F.col("completed") / as_long).withColumn("waiting", waiting)
+    return shares.groupBy(*keys).agg(
+        F.sum("completed").alias("completed"), (F.sum("n") - F.sum("completed")).alias("still_open"),
+        F.min(F.when(F.col("waiting") <= 0.5 + 1e-9, F.col("days"))).alias("median_days"),
+        F.coalesce(F.min(F.when(F.col("days") <= 365, F.col("waiting"))), F.lit(1.0)).alias("waiting_after_year"))

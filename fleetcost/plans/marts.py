@@ -62,7 +62,8 @@ def _date_id_filter(column: str, years: Iterable[int]) -> Column:
 
 
 def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,
-                   dim_car: DataFrame, years: Iterable[int] | None = None, keep_date: bool = False) -> DataFrame:
+                   dim_car: DataFrame, years: Iterable[int] | None = None, keep_date: bool = False,
+                   keep_type: bool = False) -> DataFrame:
     """The service mart: one row per service fact matching a calendar day, a service type
     and a car; repeated facts stay repeated and unmatched facts drop.
 
@@ -72,7 +73,8 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
 
     ``years`` restricts the mart to those calendar years. The restriction is applied to the
     calendar and, as one date-id range per year, to the fact scan itself, where
-    Parquet skips row groups outside them. ``keep_date`` appends the event's ``service_date_id``.
+    Parquet skips row groups outside them. ``keep_date`` appends the event's ``service_date_id``,
+    ``keep_type`` its ``service_type_id``.
     """
     calendar = dim_calendar.select(
         F.col("date_id").alias("service_date_id"),
@@ -88,7 +90,7 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
         "service_type_id", recode("service_type_name", SERVICE_TYPE_RECODES).alias("service_type_name"))
     cars = clean_car_dimension(dim_car)
     joined = facts.join(calendar, "service_date_id").join(types, "service_type_id").join(cars, "car_id")
-    return joined.select(*SERVICE_EVENTS_COLUMNS, *(["service_date_id"] if keep_date else []))
+    return joined.select(*SERVICE_EVENTS_COLUMNS, *(["service_date_id"] if keep_date else []), *(["service_type_id"] if keep_type else []))
 
 
 def _deadline_filter(years: Iterable[int]) -> Column:

@@ -43,6 +43,13 @@ FACT_RENTAL = T.StructType([
     T.StructField("payment_deadline", T.DateType()),
 ])
 
+FACT_RENTAL_PERIOD = T.StructType([
+    T.StructField("rental_date_id", T.IntegerType()),
+    T.StructField("car_id", T.LongType()),
+    T.StructField("return_date_id", T.IntegerType()),
+])
+
+# The star schema that the report is made of, and beside it the log of when rented cars came back.
 TABLES = {
     "dim_calendar": DIM_CALENDAR,
     "dim_service_type": DIM_SERVICE_TYPE,
@@ -50,6 +57,7 @@ TABLES = {
     "fact_service": FACT_SERVICE,
     "fact_rental": FACT_RENTAL,
 }
+READABLE_TABLES = {**TABLES, "fact_rental_period": FACT_RENTAL_PERIOD}
 
 # Column order of the cleaned service mart (one row per accepted service event).
 SERVICE_EVENTS_COLUMNS = [

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetcost.session import scratch_path
+
 
 def write_dataset(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> None:
     """Write ``df`` as Parquet at ``path``, replacing whatever was there before, also
@@ -32,3 +34,15 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
 def row_count(spark: SparkSession, path: str) -> int:
     """Rows of a written Parquet dataset (answered from file footers)."""
     return spark.read.parquet(path).count()
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` below the session's checkpoint folder and read it back.
+
+    Later steps then start from files that all executors share, not from work that a lost
+    executor takes with it, and Spark knows the table's size before it plans a join with it.
+    The files belong to the checkpoint folder and are removed with it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

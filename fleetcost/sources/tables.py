@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetcost.schemas import TABLES
+from fleetcost.schemas import READABLE_TABLES
 
 
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
@@ -65,7 +65,7 @@ class ParquetTables:
         return f"{self.base_dir}/{self.layout.format(name=name)}"
 
     def read(self, name: str) -> DataFrame:
-        return conform(self.spark.read.parquet(self.path(name)), TABLES[name], name)
+        return conform(self.spark.read.parquet(self.path(name)), READABLE_TABLES[name], name)
 
     def read_sliced(self, name: str, column: str, slices: int) -> DataFrame:
         """One scan, dealt out by ranges of ``column``; rows of one date can share several slices."""
@@ -82,6 +82,7 @@ WAREHOUSE_QUERIES = {
     "fact_service": "SELECT service_date_id, service_type_id, car_id, service_cost FROM fact_service",
     "fact_rental": "SELECT rental_DATE_id AS rental_date_id, car_id, rental_amount, payment_deadline "
                    "FROM fact_rental",
+    "fact_rental_period": "SELECT rental_date_id, car_id, return_date_id FROM fact_rental_period",
 }
 
 
@@ -100,7 +101,7 @@ class JdbcTables:
 
     def _load(self, name: str, **options) -> DataFrame:
         table = f"({self.queries[name]}) src_{name}"
-        return conform(self.spark.read.jdbc(self.url, table, properties=self.properties, **options), TABLES[name], name)
+        return conform(self.spark.read.jdbc(self.url, table, properties=self.properties, **options), READABLE_TABLES[name], name)
 
     def read(self, name: str) -> DataFrame:
         return self._load(name)

@@ -21,6 +21,9 @@ from fleetcost.schemas import FACT_RENTAL, FACT_SERVICE, SERVICE_EVENTS_COLUMNS
 from fleetcost.streaming.keyed_table import read_table, write_key_snapshots
 
 
+SERVICE_ONCE_COLUMNS = ["service_date_id", "service_type_id", "car_id", "service_cost", "service_type_name", "producer", "model"]
+
+
 def read_fact_stream(spark: SparkSession, source_dir: str, schema, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in ``source_dir`` (optionally only names matching
@@ -51,6 +54,22 @@ def service_events_stream(service_stream: DataFrame, dim_calendar: DataFrame, di
     return _trigger(writer, available_now, interval).start(output_path)
 
 
+def service_once_stream(service_stream: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,
+                        dim_car: DataFrame, output_path: str, checkpoint_path: str,
+                        available_now: bool = True, interval: str | None = None) -> StreamingQuery:
+    """Append every arriving fact that was not delivered before, joined as in the service mart.
+
+    Facts equal in all columns, also in an unknown cost, are one service, however far apart they arrive.
+    That leaves no point at which a fact can be forgotten, so the state holds each distinct fact; keep it
+    on disk with ``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider."""
+    facts = service_stream.select("service_date_id", "service_type_id", "car_id", "service_cost").dropDuplicates()
+    mart = marts.service_events(facts, dim_calendar, dim_service_type, dim_car, keep_date=True, keep_type=True)
+    writer = (mart.select(*SERVICE_ONCE_COLUMNS).writeStream.format("parquet")
+                  .option("checkpointLocation", checkpoint_path)
+                  .outputMode("append"))
+    return _trigger(writer, available_now, interval).start(output_path)
+
+
 def _keyed_aggregate_stream(aggregated: DataFrame, table_path: str, checkpoint_path: str,
                             available_now: bool, interval: str | None) -> StreamingQuery:
     writer = (aggregated.writeStream.outputMode("update")
@@ -128,8 +147,13 @@ def service_mart_table(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(output_path).select(*SERVICE_EVENTS_COLUMNS)
 
 
+def service_once_table(spark: SparkSession, output_path: str) -> DataFrame:
+    """The table of distinct services as committed so far."""
+    return spark.read.parquet(output_path).select(*SERVICE_ONCE_COLUMNS)
+
+
 SOURCE_SCHEMAS = {"fact_service": FACT_SERVICE, "fact_rental": FACT_RENTAL}
 
 __all__ = ["read_fact_stream", "service_events_stream", "monthly_activity_stream", "yearly_cost_stream",
            "rental_income_stream", "monthly_activity_table", "yearly_cost_table", "rental_income_table",
-           "service_mart_table", "SOURCE_SCHEMAS"]
+           "service_mart_table", "service_once_stream", "service_once_table", "SOURCE_SCHEMAS"]

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from fleetcost.schemas import TABLES
+from fleetcost.schemas import READABLE_TABLES
 from fleetcost.session import build_session
 
 MONTH_NAMES = ["January", "February", "March", "April", "May", "June", "July", "August", "September",
@@ -43,7 +43,7 @@ def write_tables(spark, folder, **tables) -> str:
     """Write the given tables (lists of tuples in declared column order) as
     ``<folder>/<name>.parquet`` with their declared schemas; returns the folder."""
     for name, rows in tables.items():
-        spark.createDataFrame(rows, TABLES[name]).coalesce(1).write.mode("overwrite").parquet(
+        spark.createDataFrame(rows, READABLE_TABLES[name]).coalesce(1).write.mode("overwrite").parquet(
             f"{folder}/{name}.parquet")
     return str(folder)
 

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLE_NAMES = ["dim_calendar", "dim_service_type", "dim_car", "fact_service", "fact_rental"]
+TABLE_NAMES = ["dim_calendar", "dim_service_type", "dim_car", "fact_service", "fact_rental", "fact_rental_period"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

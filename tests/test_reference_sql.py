@@ -8,6 +8,7 @@ import pytest
 
 from fleetcost import jobs
 from fleetcost.plans import reference_sql as sql
+from fleetcost.plans import usage_sql
 from tests.frames import duckdb_rows, mismatches
 
 # (job, reference SQL, whether the row order is part of the result)
@@ -70,6 +71,15 @@ CASES = {
     "car_margin": (jobs.car_margin, sql.CAR_MARGIN_SQL, False),
     "service_seasonality": (jobs.service_seasonality, sql.SERVICE_SEASONALITY_SQL, False),
     "payment_terms": (jobs.payment_terms, sql.PAYMENT_TERMS_SQL, False),
+    "service_once_stream": (jobs.service_once_stream, usage_sql.SERVICE_ONCE_SQL, False),
+    "unusual_service_costs": (jobs.unusual_service_costs, usage_sql.UNUSUAL_SERVICE_COSTS_SQL, False),
+    "cost_rollup": (jobs.cost_rollup, usage_sql.COST_ROLLUP_SQL, False),
+    "time_to_next_service": (jobs.time_to_next_service, usage_sql.TIME_TO_NEXT_SERVICE_SQL, False),
+    "service_during_rental": (jobs.service_during_rental, usage_sql.SERVICE_DURING_RENTAL_SQL, False),
+    "fleet_utilisation": (jobs.fleet_utilisation, usage_sql.FLEET_UTILISATION_SQL, False),
+    "cost_per_rental_day": (jobs.cost_per_rental_day, usage_sql.COST_PER_RENTAL_DAY_SQL, False),
+    "peak_cars_out": (jobs.peak_cars_out, usage_sql.PEAK_CARS_OUT_SQL, False),
+    "next_service_after_rental": (jobs.next_service_after_rental, usage_sql.NEXT_SERVICE_AFTER_RENTAL_SQL, False),
 }
 
 TABLE_SETS = ["sf0.001", "odd"]

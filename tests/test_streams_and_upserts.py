@@ -73,6 +73,24 @@ def test_streams_restart_without_loss_or_duplicates(spark, data_root, tmp_path):
     assert _multiset_equal(streams.monthly_activity_table(spark, month_out), batch_monthly)
 
 
+def test_facts_delivered_again_count_once_across_restarts(spark, data_root, tmp_path):
+    tables_dir = f"{data_root}/odd"
+    t = ParquetTables(spark, tables_dir)
+    dims = (t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car"))
+    facts = t.read("fact_service")
+    parts = [*_split_into_files(facts, tmp_path / "parts", 2, ["car_id"]), *_split_into_files(facts, tmp_path / "again", 1, ["car_id"])]
+    landing, out, state = (str(tmp_path / name) for name in ("landing", "out", "state"))
+    expected = facts.distinct()
+    for i in range(3):  # the third file delivers the whole table again
+        _land(spark, parts, landing, i, i + 1)
+        _run(streams.service_once_stream(streams.read_fact_stream(spark, f"{landing}/*", FACT_SERVICE), *dims, out, state))
+        table = streams.service_once_table(spark, out)
+        assert table.count() == table.distinct().count()
+    kept = expected.join(t.read("dim_car"), "car_id", "left_semi").join(t.read("dim_service_type"), "service_type_id", "left_semi")
+    kept = kept.join(t.read("dim_calendar"), kept.service_date_id == F.col("date_id"), "left_semi").select(*FACT_SERVICE.fieldNames())
+    assert _multiset_equal(table.select(*FACT_SERVICE.fieldNames()), kept)
+
+
 def test_rental_stream_matches_income_by_year(spark, data_root, tmp_path):
     tables_dir = f"{data_root}/sf0.001"
     t = ParquetTables(spark, tables_dir)
