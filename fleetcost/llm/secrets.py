@@ -1,9 +1,9 @@
 """Finds credentials in texts and tells live-looking ones from examples that everyone copies.
 
 Certain patterns always count. Further candidates, which also match harmless text, count only if
-their value looks random and belongs to one owner: the hashes of all candidates are aggregated over
-the corpus by distinct repositories and owners, and a value that several owners hold is an example
-from documentation, not somebody's key. A document that others copied counts as one place, so a key
+their value looks random and belongs to somebody: the hashes of all candidates are aggregated over
+the corpus by distinct repositories and owners, and a value that several owners hold in several
+repositories is an example from documentation, not somebody's key. A document that others copied counts as one place, so a key
 stays somebody's key however often its document is copied. Values leave the tasks as hashes only.
 """
 
@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.llm.columns import staged
 from fleetcost.llm.components import connected_components
 from fleetcost.llm.shingles import shingle_sets
+from fleetcost.sources.sinks import staged
 
 # kind: pattern, group that holds the value, its least length
 CERTAIN = {
@@ -39,7 +39,7 @@ CANDIDATES = {
 }
 KINDS = [*CERTAIN, *CANDIDATES]
 MIN_ENTROPY = 3.0  # bits per character of a value that looks random
-MAX_OWNERS = 1
+MAX_OWNERS, MAX_REPOSITORIES = 1, 1  # beyond both, a value is an example
 ROWS_AT_ONCE = 256
 
 # Texts are copies if one of BANDS groups of least shingle hashes agrees: 99.9% of those with 80%
@@ -100,14 +100,14 @@ def value_owners(findings: DataFrame) -> DataFrame:
     places = (holders.join(documents, (F.col("value") == F.col("_value")) & F.col("owner").eqNullSafe(F.col("_owner")))
               .groupBy("value", "copy", "alone").agg(F.max(F.struct("documents", "owner", "repository")).alias("place"))
               .select("value", "place.owner", "place.repository").distinct())
-    by_owner = places.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("n"))
-    return by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"))
+    return places.groupBy("value").agg(F.count_distinct(F.struct("owner")).alias("owners"), F.count_distinct(F.struct("repository")).alias("repositories"))
 
 
-def find_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners: int = MAX_OWNERS) -> DataFrame:
+def find_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners: int = MAX_OWNERS,
+                 max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """Per row of ``docs``: ``doc_id`` and ``spans``, an array in text order of start, kind (a position
-    in KINDS), end, owners, repositories and ``live``: looks random and has few owners. Copies of a
-    document count as one place (see ``value_owners``).
+    in KINDS), end, owners, repositories and ``live``: looks random and has few owners or few
+    repositories (one that changes hands keeps its secrets). Copies of a document count as one place (see ``value_owners``).
 
     Spans of certain kinds are always there, others only if live. A null text has none; null ids,
     repositories and owners are values like others; repeated rows are each returned.
@@ -128,7 +128,7 @@ def find_secrets(docs: DataFrame, repository: Column, owner: Column, max_owners:
     texts = docs.select(F.col("doc_id").cast("long"), repository.cast("string").alias("repository"), owner.cast("string").alias("owner"), "text")
     found = staged(texts.mapInArrow(scan, f"row long, doc_id long, repository string, owner string, spans {_SPAN_SQL}, bands array<long>"), "secret-spans")
     spans = found.select("row", F.explode("spans").alias("s")).select("row", "s.*").join(value_owners(found), "value")
-    live = F.col("random") & (F.col("owners") <= max_owners)
+    live = F.col("random") & ((F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories))
     judged = (spans.withColumn("live", live).where((F.col("kind") < len(CERTAIN)) | F.col("live")).groupBy("row")
               .agg(F.array_sort(F.collect_list(F.struct("start", "kind", "end", "owners", "repositories", "live"))).alias("spans")))
     empty = F.array().cast("array<struct<start: long, kind: int, end: long, owners: long, repositories: long, live: boolean>>")
