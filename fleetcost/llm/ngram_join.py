@@ -19,12 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcost.llm.columns import staged
 from fleetcost.llm.components import connected_components
 from fleetcost.llm.shingles import shingle_sets
+from fleetcost.sources.sinks import staged
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
@@ -164,6 +164,16 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without those that a similar one with a smaller id stands for; all columns stay."""
-    extra = similar_groups(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without those that a similar one with a smaller id stands for; all columns stay.
+
+    Of several rows with one id, as in a table loaded twice, one stays. Rows without an id stand for no other
+    document; of those with equal texts, one stays.
+    """
+    ids = similar_groups(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.min("component_id").alias("_stays"), F.count(F.lit(1)).alias("_rows"))
+    noted = ids.where("_stays <> _id OR _rows > 1")
+    rows = docs.join(noted, F.col("doc_id").eqNullSafe(F.col("_id")), "left").where("_id IS NULL OR _stays = _id")
+    # Only repeated ids need a look at their texts.
+    text = F.xxhash64("text")
+    same = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), text)).orderBy(text)
+    repeated = rows.where("_rows > 1").withColumn("_place", F.row_number().over(same)).where("_place = 1")
+    return rows.where("_rows IS NULL OR _rows = 1").select(*docs.columns).unionByName(repeated.select(*docs.columns))
