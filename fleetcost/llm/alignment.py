@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,8 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetcost.llm.columns import staged
-from fleetcost.llm.tokens import CACHED_LENGTH, CACHED_WORDS, default_tokenizer, word_encoder
+from fleetcost.llm.tokens import KnownWords, default_tokenizer, word_encoder
+from fleetcost.sources.sinks import staged
 
 TEXT_AT_ONCE = 1 << 20  # characters tokenized together
 LINKS_IN_BLOCK = 3_000_000  # a block ends with the document that reaches it
@@ -110,7 +111,7 @@ class PieceTokens:
         pieces = [self._model.id_to_piece(i) for i in range(self._model.get_piece_size())]
         self.bytes = [bytes([int(p[3:-1], 16)]) if self._model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self._by_word = not any(re.search("[^▁]▁", p) for p in pieces)
-        self._words: dict[str, bytes] = {}
+        self._words = KnownWords(lambda word: array("i", self._model.EncodeAsIds(word)).tobytes())
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(ids, "<i4").tobytes() for ids in self._model.encode(texts, num_threads=1)]
@@ -118,16 +119,7 @@ class PieceTokens:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         whole = [i for i, t in enumerate(texts) if not self._by_word or not t or " " in (t[0], t[-1]) or "  " in t or "▁" in t]
         out = dict(zip(whole, self._encode_whole([texts[i] for i in whole])))
-        split = {i: t.split(" ") for i, t in enumerate(texts) if i not in out}
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-        missing = list(set().union(*split.values()).difference(self._words))
-        found = dict(zip(missing, self._encode_whole(missing)))
-        self._words.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_LENGTH)
-        long_words = {w: ids for w, ids in found.items() if len(w) > CACHED_LENGTH}
-        lookup = ({**self._words, **long_words} if long_words else self._words).__getitem__
-        out |= {i: b"".join(map(lookup, words)) for i, words in split.items()}
-        return [np.frombuffer(out[i], "<i4") for i in range(len(texts))]
+        return [np.frombuffer(out[i] if i in out else self._words.ids(t.split(" ")), "<i4") for i, t in enumerate(texts)]
 
 
 class _Spelling:

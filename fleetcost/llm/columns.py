@@ -1,14 +1,12 @@
-"""Column helpers and staging shared by the corpus operators."""
+"""Column helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetcost.session import scratch_path
-
 # White space that separates words: space and the control characters tab to carriage return.
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -25,14 +23,3 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 def words(text: Column) -> Column:
     """The words of a text in order; none for a null or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACES), "")
-
-
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the session's checkpoint folder and read it back.
-
-    Later steps then start from files that all executors share, not from work that a lost
-    executor takes with it. The files belong to the checkpoint folder and are removed with it.
-    """
-    path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetcost.llm.alignment import align_tokenizers
-from fleetcost.llm.columns import staged
 from fleetcost.llm.line_dedup import drop_repeated_lines
 from fleetcost.llm.mixing import sample_to_targets
 from fleetcost.llm.ngram_join import similar_groups
@@ -16,6 +15,7 @@ from fleetcost.llm.secrets import CERTAIN, find_secrets, span_text
 from fleetcost.llm.token_records import read_token_records, write_token_records
 from fleetcost.llm.top_k import bit_sliced_index, quantised, top_k
 from fleetcost.session import scratch_path
+from fleetcost.sources.sinks import staged
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in packed sequences of 2048 tokens, with the checksum of its ids there."""
-    sequences = packed_sequences(pack(token_pieces(_documents(spark, tables_dir)), ["doc_id", "piece"]))
+    sequences = packed_sequences(pack(token_pieces(_documents(spark, tables_dir), compress=True), ["doc_id", "piece"]))
     ids = lambda p: F.substr("ids", (4 * p["offset"] + 1).cast("int"), (4 * p["length"]).cast("int"))
     pieces = F.transform("pieces", lambda p: F.struct(p.alias("at"), F.crc32(ids(p)).alias("ids_crc32")))
     return sequences.select("sequence_id", F.explode(pieces).alias("p")).select(

@@ -12,36 +12,58 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from fleetcost.llm.columns import staged
 from fleetcost.llm.tokens import END_ID, default_tokenizer, encode_documents
+from fleetcost.sources.sinks import staged
 
 CAPACITY = 2048
 ROWS_AT_ONCE = 256
 RANKED_TOGETHER = 200_000  # pieces of one length that a task sorts to rank them
 PLACES_AT_ONCE = 4096
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long"
+
+
+def _zipper() -> Callable[[np.ndarray], bytes]:
+    """Compresses ids as they are, after a byte that tells how many bytes each takes."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return lambda ids: compress(bytes([ids.itemsize]) + ids.tobytes())
+
+
+def _unzipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the last column, lists of zipped ids, by all ids of a row as unsigned 32-bit integers."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+            *others, zipped = batch.slice(first, ROWS_AT_ONCE).columns
+            rows = ([decompress(z) for z in row] for row in zipped.to_pylist())
+            ids = [b"".join(np.frombuffer(r, f"<u{r[0]}", offset=1).astype("<u4").tobytes() for r in row) for row in rows]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(ids, pa.binary())], names=[*batch.schema.names[:-1], "ids"])
 
 
 def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | None = None,
-                 end_id: int = END_ID) -> DataFrame:
+                 end_id: int = END_ID, compress: bool = False) -> DataFrame:
     """Tokenize the whole ``text`` of each document, add ``end_id``, and cut what is longer than
     ``capacity`` into pieces of that length, of which the first may be shorter.
 
     ``ids`` holds a piece's token ids as unsigned 32-bit little-endian integers, ``start`` the ids
-    of the document before the piece. A null text is an empty document: one piece with the end id.
+    of the document before the piece. With ``compress`` the ids are in ``zipped`` instead, a third of the
+    size, for ``packed_sequences`` to unpack once the pieces have met in their sequences. A null text is an empty document: one piece with the end id.
     A null ``doc_id`` stays null; repeated rows are kept, other columns ignored.
     """
     path = tokenizer or default_tokenizer()
+    name = "zipped" if compress else "ids"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored = _zipper() if compress else lambda ids: ids.astype("<u4").tobytes()
         for batch in batches:
             for first in range(0, batch.num_rows, ROWS_AT_ONCE):
                 keys, texts = (c.to_pylist() for c in batch.slice(first, ROWS_AT_ONCE).columns)
@@ -50,12 +72,12 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
                     ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity) if piece else 0
-                        rows.append((key, piece, start, end - start, ids[start:end].astype("<u4").tobytes()))
+                        rows.append((key, piece, start, end - start, stored(ids[start:end])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                    names=["doc_id", "piece", "start", "length", "ids"])
+                    names=["doc_id", "piece", "start", "length", name])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text")).mapInArrow(cut, f"{PIECE_SCHEMA}, {name} binary")
 
 
 def plan_sweeps(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:
@@ -138,8 +160,13 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
     """The packed token ids: one row per sequence with ``ids`` (binary), the ``doc_ids`` in it, in order,
     and ``pieces``, which tells for each of them where it lies in the sequence and in its document."""
     places = ["offset", "doc_id", "piece", "start", "length"]
-    parts = F.array_sort(F.collect_list(F.struct(*places, "ids")))
-    return (packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts.alias("parts"))
-            .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"),
-                    F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in places])).alias("pieces"),
-                    F.aggregate("parts", F.lit(b""), lambda all_, p: F.concat(all_, p["ids"])).alias("ids")))
+    stored = "zipped" if "zipped" in packed.columns else "ids"
+    parts = F.array_sort(F.collect_list(F.struct(*places, stored)))
+    joined = F.aggregate("parts", F.lit(b""), lambda all_, p: F.concat(all_, p["ids"])) if stored == "ids" else F.col("parts.zipped")
+    sequences = (packed.where(F.col("sequence_id").isNotNull()).groupBy("sequence_id").agg(parts.alias("parts"))
+                 .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"),
+                         F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in places])).alias("pieces"), joined.alias(stored)))
+    if stored == "ids":
+        return sequences
+    *others, _ = sequences.schema.fields
+    return sequences.mapInArrow(_unzipped, StructType([*others, StructField("ids", BinaryType())]))

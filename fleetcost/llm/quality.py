@@ -14,7 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcost.llm.columns import WORD, let, staged, words
+from fleetcost.llm.columns import WORD, let, words
+from fleetcost.sources.sinks import staged
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +16,6 @@ END_ID = 0
 # Words kept per Python worker; beyond it the cache starts anew, which bounds its memory.
 CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
-WORDS_AT_ONCE = 1000
 
 
 def default_tokenizer() -> str:
@@ -22,6 +23,25 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class KnownWords(dict):
+    """Ids of words as bytes; a word that isn't known yet is encoded when it is looked up."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._encode(word)
+        if len(word) <= CACHED_LENGTH:
+            self[word] = ids
+        return ids
+
+    def ids(self, words: list[str]) -> bytes:
+        """The ids of all words in a row."""
+        if len(self) > CACHED_WORDS:
+            self.clear()
+        return b"".join(map(self.__getitem__, words))
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
@@ -40,40 +60,22 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._special = {t.content: i for i, t in self._tokenizer.get_added_tokens_decoder().items()}
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self._words: dict[str, bytes] = {}
+        self._code = "H" if self.dtype.itemsize == 2 else "I"
+        self._words = KnownWords(self._encode_word)
 
     def _encode_whole(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.dtype).tobytes() for e in encoded]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of words with a leading space. Many go into one text, held apart by a special token,
-        because each call for a text costs more than a word does."""
-        if not self._special:
-            return self._encode_whole([f" {w}" for w in words])
-        mark, mark_id = next(iter(self._special.items()))
-        out: list[bytes] = []
-        for first in range(0, len(words), WORDS_AT_ONCE):
-            ids, = self._encode_whole([f"{mark} ".join(["", *words[first:first + WORDS_AT_ONCE]])])
-            width = self.dtype.itemsize
-            at = (np.flatnonzero(np.frombuffer(ids, self.dtype) == mark_id) * width).tolist()
-            out += [ids[a + width:b] for a, b in zip(at, [*at[1:], len(ids)])]
-        return out
+    def _encode_word(self, word: str) -> bytes:
+        return array(self._code, self._tokenizer.encode(f" {word}", add_special_tokens=False).ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text as an array of ``dtype``; an empty text has none."""
         whole = {i for i, t in enumerate(texts) if self._gap.search(t) or any(s in t for s in self._special)}
         split = [[t] if i in whole else t.split(" ") for i, t in enumerate(texts)]
         heads = self._encode_whole([words[0] for words in split])
-        tails = [words[1:] for words in split]
-        if len(self._words) > CACHED_WORDS:
-            self._words.clear()
-        missing = list(set().union(*tails).difference(self._words))
-        found = dict(zip(missing, self._encode_words(missing)))
-        self._words.update((w, ids) for w, ids in found.items() if len(w) <= CACHED_LENGTH)
-        long_words = {w: ids for w, ids in found.items() if len(w) > CACHED_LENGTH}
-        lookup = ({**self._words, **long_words} if long_words else self._words).__getitem__
-        return [np.frombuffer(head + b"".join(map(lookup, tail)), self.dtype) for head, tail in zip(heads, tails)]
+        return [np.frombuffer(head + self._words.ids(words[1:]), self.dtype) for head, words in zip(heads, split)]
 
 
 @lru_cache(maxsize=2)
