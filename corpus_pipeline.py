@@ -8,12 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcost.llm.columns import staged
 from fleetcost.llm.line_dedup import drop_repeated_lines
 from fleetcost.llm.mixing import sample_to_targets
 from fleetcost.llm.ngram_join import keep_one_of_each_group
 from fleetcost.llm.packing import pack, packed_sequences, token_pieces
 from fleetcost.llm.quality import drop_low_quality
+from fleetcost.sources.sinks import staged
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sequences of up to 2048 token ids, with the pieces of documents that each holds."""
-    return packed_sequences(pack(token_pieces(docs), ["doc_id", "piece"]))
+    return packed_sequences(pack(token_pieces(docs, compress=True), ["doc_id", "piece"]))
 
 
 STAGES = [
