@@ -151,5 +151,9 @@ def assess_quality(docs: DataFrame, keep_columns: list[str] | None = None) -> Da
 
 
 def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that pass, with all their columns."""
-    return assess_quality(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"), "text"), ["_doc"]).where("kept").select("_doc.*")
+    """The documents that pass, with all their columns. Texts are judged under two hashes of theirs, so that the
+    measured signals, which have to be written, take little room."""
+    own = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    judged = assess_quality(docs.select(own.alias("own"), "text"), ["own"])
+    passed = staged(judged.where("kept").select(F.col("own").alias("_passed")).distinct(), "passed-texts")
+    return docs.join(passed, own == F.col("_passed"), "left_semi")
