@@ -11,15 +11,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node links its larger neighbours to the
     smallest one, then its smaller neighbours. The work of a step is joins on nodes, which Spark
-    splits where a node has very many edges; the number of steps grows with the logarithm of the graph.
+    splits where a node has very many edges, as the smallest neighbours are written before they are
+    joined. The number of steps grows with the logarithm of the graph.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-        edges = (both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+        smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")).checkpoint()
+        edges = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct().checkpoint()
+        smallest = edges.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
         edges = (edges.join(smallest, "a")
                  .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
                  .select("e.*").where("a <> b").distinct().checkpoint())

@@ -3,8 +3,9 @@
 The join is exact. Shingles are put into one order for the whole corpus, rare ones first, and two
 similar sets must share one of their first few (their prefix). Most documents have mostly shingles
 of their own and drop out there. To keep the counting light, only the shingles with the smallest
-hashes are counted and come first, rarest first; the others follow by hash, uncounted. Any order
-gives the same pairs.
+hashes are counted at first. They fill the prefix of most documents with rare shingles. Where they
+don't, as in documents made largely of boilerplate, all others are counted too: rare ones come
+next, and what many documents share comes last. Any order gives the same pairs.
 
 Texts with the same set are one node. A large group of near copies would share its prefixes in
 all pairs, so each document is first compared with the head of its group alone; afterwards only
@@ -28,7 +29,8 @@ from fleetcost.sources.sinks import staged
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity
-COUNTED = 0.3  # share of the hashes that are counted
+COUNTED = 0.3  # share of the hashes that are counted for all documents
+RARE = 20  # a shingle in more sets than this comes after all rarer ones
 TEXT_AT_ONCE = 1 << 20  # characters hashed together
 BITS = 512  # of the map that bounds how far two sets differ
 
@@ -59,7 +61,7 @@ def _parities(hashes: np.ndarray) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Per document: the size of its set, a digest of the set, and the hashes that can be in its prefix."""
+    """Per document: the size of its set, a digest of the set, and the hashes that are counted for all."""
     limit = np.uint64(COUNTED * 2**64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,16 +74,16 @@ def _signatures(docs: DataFrame) -> DataFrame:
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
                      pa.array(counted, pa.int64()),
                      _lists([_parities(s) for s in sets]),
-                     _lists([s[:max(c, _prefix(len(s)))] for s, c in zip(sets, counted)])],
+                     _lists([s[:c] for s, c in zip(sets, counted)])],
                     names=["doc_id", "n", "digest", "n_counted", "bits", "hashes"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n long, digest binary, n_counted long, bits array<long>, hashes array<long>")
 
 
-def _prefix(n: int) -> int:
-    """Of two similar sets, each has a common element among its first so many."""
-    return n + (-n * PERCENT) // 100 + 1 if n else 0
+def _texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Id and text of the documents whose id is in ``wanted``."""
+    return docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -93,22 +95,36 @@ def _sets(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, hashes array<long>")
 
 
-def _prefixes(nodes: DataFrame) -> DataFrame:
+def _shared(sets: DataFrame, later: int) -> DataFrame:
+    """Per id of ``sets`` (id, hashes): the shingles that another of these sets has too, as an array of
+    (turn, df, h). Rare ones have the turn ``later``, the others come last."""
+    rows = sets.select(F.explode("hashes").alias("h"), "id")
+    # Written first, so that Spark can split the rows of a very common shingle when it joins them.
+    counts = staged(rows.groupBy("h").agg(F.count(F.lit(1)).alias("df")).where("df > 1"), "shingle-counts")
+    turn = F.when(F.col("df") <= RARE, later).otherwise(2)
+    return rows.join(counts, "h").groupBy("id").agg(F.collect_list(F.struct(turn.alias("turn"), "df", "h")).alias("shared"))
+
+
+def _prefixes(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Rows (h, id, n, bits, position): the shingles in each set's prefix that another set has as well."""
-    limit = int(COUNTED * 2**64)
-    rows = nodes.select(F.explode("hashes").alias("h"), "id")
-    shared = rows.groupBy("h").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    # Hashes are unsigned; the counted ones are below 2**63 and so not negative here.
-    rank = F.when((F.col("h") >= 0) & (F.col("h") < limit), F.col("df")).otherwise(F.lit(2**62))
-    lists = rows.join(shared, "h").groupBy("id").agg(F.array_sort(F.collect_list(F.struct(rank.alias("df"), "h"))).alias("shared"))
-    sets = nodes.select("id", "n", "n_counted", "bits").join(lists, "id")
-    uncounted = F.size(F.filter("shared", lambda s: s["df"] == 2**62))
-    own = F.col("n_counted") - (F.size("shared") - uncounted)  # counted shingles of this set alone; they come first
+    none = F.array().cast("array<struct<turn:int,df:bigint,h:bigint>>")
     length = F.col("n") - F.ceil(F.col("n") * PERCENT / 100) + 1
-    return (sets.withColumn("own", own).withColumn("length", length).where("own < length")
-            .select("id", "n", "bits", "n_counted", "own", "length", F.posexplode("shared").alias("i", "s"))
-            .withColumn("position", F.when(F.col("s.df") == 2**62, F.col("n_counted")).otherwise(F.col("own") + F.col("i")))
-            .where("position < length").select(F.col("s.h").alias("h"), "id", "n", "bits", "position"))
+    # Shingles of one set alone come first in their turn; they are counted, not listed.
+    sets = staged(nodes.join(_shared(nodes, 0), "id", "left").withColumn("shared", F.coalesce("shared", none))
+                  .select("id", "n", "n_counted", "bits", length.alias("length"), (F.col("n_counted") - F.size("shared")).alias("own"), "shared")
+                  .where("own < length"), "shingles-shared")
+    filled = F.col("own") + F.size(F.filter("shared", lambda s: s["turn"] == 0)) >= F.col("length")
+    short = sets.where(~filled)
+    limit = F.lit(int(COUNTED * 2**64))  # hashes are unsigned: from 2**63 on they are negative here
+    others = staged(_sets(_texts(docs, short.select("id"))).select("id", F.filter("hashes", lambda h: (h < 0) | (h >= limit)).alias("hashes")), "shingles-uncounted")
+    more = _shared(others, 1).withColumnRenamed("shared", "others")
+    completed = (short.join(more, "id", "left").withColumn("others", F.coalesce("others", none))
+                 .withColumn("own_others", F.col("n") - F.col("n_counted") - F.size("others"))
+                 .withColumn("shared", F.concat("shared", "others")).drop("others"))
+    ordered = (sets.where(filled).withColumn("own_others", F.lit(0).cast("long")).unionByName(completed)
+               .select("id", "n", "bits", "length", "own", "own_others", F.posexplode(F.array_sort("shared")).alias("i", "s")))
+    position = F.col("own") + F.col("i") + F.when(F.col("s.turn") > 0, F.col("own_others")).otherwise(0)
+    return ordered.withColumn("position", position).where("position < length").select(F.col("s.h").alias("h"), "id", "n", "bits", "position")
 
 
 def _may_be_similar(a: str, b: str) -> Column:
@@ -124,7 +140,7 @@ def _may_be_similar(a: str, b: str) -> Column:
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar, each compared once over its whole sets."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = staged(_sets(docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(wanted, "id", "left_semi")), "shingle-sets")
+    sets = staged(_sets(_texts(docs, wanted)), "shingle-sets")
     common = F.size(F.array_intersect("x.hashes", "y.hashes"))
     return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
             .where(100 * common >= PERCENT * (F.size("x.hashes") + F.size("y.hashes") - common)).select("a", "b"))
@@ -139,9 +155,10 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     """
     signatures = staged(_signatures(docs), "shingle-signatures")
     with_id = signatures.where("doc_id IS NOT NULL AND n > 0")
-    copies = with_id.groupBy("digest").agg(F.min("doc_id").alias("id"))
-    nodes = with_id.join(copies, "digest").where("doc_id = id").select("id", "n", "n_counted", "bits", "hashes")
-    prefixes = staged(_prefixes(nodes), "shingle-prefixes")
+    # Written first, so that Spark can split the rows of a text with very many copies when it joins them.
+    copies = staged(with_id.groupBy("digest").agg(F.min("doc_id").alias("id")), "shingle-copies")
+    nodes = with_id.withColumnRenamed("doc_id", "id").join(copies, ["digest", "id"], "left_semi").select("id", "n", "n_counted", "bits", "hashes")
+    prefixes = staged(_prefixes(nodes, docs), "shingle-prefixes")
 
     # Each set against the head it shares most with.
     heads = prefixes.groupBy("h").agg(F.min(F.struct("id", "n", "bits", "position")).alias("head"))
