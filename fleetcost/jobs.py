@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetcost.operators.categories import category_levels as levels_of
 from fleetcost.operators.categories import encode_categories as encode
-from fleetcost.plans import activity, breakdowns, cars, marts, publish, quality, receivables, sketches, spending, trends, usage
+from fleetcost.plans import activity, breakdowns, cars, marts, publish, quality, receivables, sketches, spelling, spending, trends, usage
 from fleetcost.schemas import FACT_RENTAL, FACT_SERVICE
 from fleetcost.session import scratch_path
 from fleetcost.sources.sinks import write_dataset
@@ -313,6 +313,16 @@ def cost_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spending.cost_rollup(_service(spark, tables_dir))
 
 
+def cost_change_drivers(spark: SparkSession, tables_dir: str, prev: int = PREV_YEAR, cur: int = CUR_YEAR) -> DataFrame:
+    """How much of the change in cost comes from more services, and how much from dearer ones."""
+    return spending.cost_change_drivers(_service(spark, tables_dir, [prev, cur]), prev, cur)
+
+
+def suggest_recodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Producer, model and fuel names that are probably misspelt, with the name that was meant."""
+    return spelling.suggest_recodes(marts.clean_car_dimension(_tables(spark, tables_dir).read("dim_car")))
+
+
 def service_cost_forecast(spark: SparkSession, tables_dir: str, year: int = CUR_YEAR) -> DataFrame:
     """Each month's expected service cost per type, for the maintenance budget of ``year``."""
     return spending.service_cost_forecast(_service(spark, tables_dir), year)
@@ -352,6 +362,14 @@ def peak_cars_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return usage.peak_cars_out(t.read("fact_rental_period"), t.read("dim_calendar"), t.read("dim_car"))
 
 
+def service_due(spark: SparkSession, tables_dir: str, day: int = CUR_YEAR * 10000 + 1231) -> DataFrame:
+    """Days and rented days since each car's last service of each type, to call in the right cars."""
+    t = _tables(spark, tables_dir)
+    dims = {name: t.read(name) for name in ("dim_calendar", "dim_car", "dim_service_type")}
+    service = marts.service_events(t.read("fact_service"), **dims, keep_date=True, keep_type=True)
+    return usage.service_due(service, t.read("fact_rental_period"), **dims, day=day)
+
+
 def next_service_after_rental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The car's next service after each returned rental, with its delay and cost."""
     t = _tables(spark, tables_dir)

@@ -52,6 +52,29 @@ def cost_rollup(service: DataFrame) -> DataFrame:
                          F.when(F.col("known") == F.col("service_cnt"), F.col("known_cost")).alias("total_cost"), "known_cost")
 
 
+def cost_change_drivers(service: DataFrame, prev: int, cur: int) -> DataFrame:
+    """Why each service cost more or less on a model in ``cur`` than in ``prev``.
+
+    ``volume_effect`` is what more or fewer services would have cost at the old mean price, ``price_effect``
+    the rest; together they are the whole change. Services new in ``cur`` count as volume. A year without
+    events costs 0; an unknown cost makes its year's cost and both effects unknown.
+    """
+    def count(year: int) -> Column:
+        return F.count(F.when(F.col("calendar_year") == year, True))
+
+    def cost(year: int) -> Column:
+        known = F.when(F.col("calendar_year") == year, F.col("service_cost"))
+        return F.when(F.count(known) == count(year), F.coalesce(F.sum(known), F.lit(0))).cast("decimal(28,2)")
+
+    sums = service.where(F.col("calendar_year").isin(prev, cur)).groupBy(*PEERS).agg(
+        count(prev).alias("prev_cnt"), count(cur).alias("cur_cnt"), cost(prev).alias("prev_cost"), cost(cur).alias("cur_cost"))
+    at_old_price = (F.col("cur_cnt") - F.col("prev_cnt")) * F.col("prev_cost").cast("double") / F.col("prev_cnt")
+    volume = F.when(F.col("prev_cost").isNotNull() & F.col("cur_cost").isNotNull(),
+                    F.when(F.col("prev_cnt") > 0, at_old_price).otherwise(F.col("cur_cost").cast("double")))
+    return sums.withColumn("volume_effect", volume).withColumn(
+        "price_effect", (F.col("cur_cost") - F.col("prev_cost")).cast("double") - F.col("volume_effect"))
+
+
 def service_cost_forecast(service: DataFrame, year: int) -> DataFrame:
     """Expected cost of each month of ``year`` per service type, beside the actual one (0 without events).
 

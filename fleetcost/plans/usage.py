@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.aggregates import strict_sum
 from fleetcost.functions.numeric import divide, percent_of
+from fleetcost.functions.text import SERVICE_TYPE_RECODES, recode
 from fleetcost.operators.joins import existence_join
 from fleetcost.plans.marts import clean_car_dimension
 
@@ -150,3 +151,27 @@ def next_service_after_rental(service_with_dates: DataFrame, rental_periods: Dat
         "car_id", "rental_date_id", "return_date_id", F.col("next.day").alias("next_service_date_id"),
         F.datediff(date("next.day"), date("return_date_id")).alias("days_between"),
         F.coalesce("next.n", F.lit(0)).cast("long").alias("service_cnt"), F.col("next.cost").cast("decimal(28,2)").alias("service_cost"))
+
+
+def service_due(service_with_types: DataFrame, rental_periods: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame,
+                dim_service_type: DataFrame, day: int) -> DataFrame:
+    """Per car and service type: the last service up to ``day``, and the days and rented days since then.
+
+    Cars never serviced have no last service, and all their rented days up to ``day`` count. Rented days are
+    counted as in ``fleet_utilisation``; later services and rentals change nothing.
+    """
+    date = lambda c: F.to_date(c.cast("string"), "yyyyMMdd")
+    types = dim_service_type.select("service_type_id", recode("service_type_name", SERVICE_TYPE_RECODES).alias("service_type_name"))
+    last = (service_with_types.where(F.col("service_date_id") <= day).groupBy("car_id", "service_type_id")
+            .agg(F.max("service_date_id").alias("last_service_date_id")))
+    # Every car has a row for each of the few types: the result itself is this product.
+    state = dim_car.select("car_id").crossJoin(types).join(last, ["car_id", "service_type_id"], "left")
+    spells = by_month(rented_spells(rental_periods.where(F.col("rental_date_id") <= day)), dim_calendar, "first_day", "last_day")
+    rented = spells.join(calendar_days(dim_calendar), "month").select(
+        "car_id", F.filter("days", lambda d: d.between(F.col("first_day"), F.least("last_day", F.lit(day)))).alias("days"))
+    since = F.size(F.filter("days", lambda d: d > F.coalesce("last_service_date_id", F.lit(0))))
+    used = state.join(rented, "car_id").groupBy("car_id", "service_type_id").agg(F.sum(since).alias("rented_days_since"))
+    return state.join(used, ["car_id", "service_type_id"], "left").select(
+        "car_id", "service_type_id", "service_type_name", "last_service_date_id",
+        F.datediff(date(F.lit(day)), date(F.col("last_service_date_id"))).alias("days_since"),
+        F.coalesce("rented_days_since", F.lit(0)).cast("long").alias("rented_days_since"))

@@ -107,3 +107,37 @@ GROUP BY c.service_type_name, c.producer, c.model, completed, still_open"""
 
 SERVICE_ONCE_SQL = f"""WITH {DATED_EVENTS_CTE}
 SELECT DISTINCT service_date_id, service_type_id, car_id, service_cost, service_type_name, producer, model FROM events"""
+
+COST_CHANGE_DRIVERS_SQL = f"""WITH {DATED_EVENTS_CTE},
+prev AS (SELECT service_type_name, producer, model, count(*) AS n, {_strict_sum('service_cost')} AS cost FROM events WHERE calendar_year = 2021 GROUP BY ALL),
+cur AS (SELECT service_type_name, producer, model, count(*) AS n, {_strict_sum('service_cost')} AS cost FROM events WHERE calendar_year = 2022 GROUP BY ALL),
+both_years AS (
+  SELECT coalesce(p.service_type_name, c.service_type_name) AS service_type_name, coalesce(p.producer, c.producer) AS producer, coalesce(p.model, c.model) AS model,
+         coalesce(p.n, 0) AS prev_cnt, coalesce(c.n, 0) AS cur_cnt,
+         CAST(CASE WHEN p.n IS NULL THEN 0 ELSE p.cost END AS DECIMAL(28,2)) AS prev_cost, CAST(CASE WHEN c.n IS NULL THEN 0 ELSE c.cost END AS DECIMAL(28,2)) AS cur_cost
+  FROM prev p FULL JOIN cur c ON p.service_type_name IS NOT DISTINCT FROM c.service_type_name AND p.producer IS NOT DISTINCT FROM c.producer
+                              AND p.model IS NOT DISTINCT FROM c.model)
+SELECT *, CAST(CASE WHEN prev_cost IS NULL OR cur_cost IS NULL THEN NULL WHEN prev_cnt = 0 THEN cur_cost ELSE (cur_cnt - prev_cnt) * CAST(prev_cost AS DOUBLE) / prev_cnt END AS DOUBLE) AS volume_effect,
+       CAST(CASE WHEN prev_cost IS NULL OR cur_cost IS NULL THEN NULL WHEN prev_cnt = 0 THEN 0 ELSE cur_cost - cur_cnt * CAST(prev_cost AS DOUBLE) / prev_cnt END AS DOUBLE) AS price_effect
+FROM both_years"""
+
+SERVICE_DUE_SQL = f"""WITH {DATED_EVENTS_CTE}, {CAR_DAYS_CTE},
+last AS (SELECT car_id, service_type_id, max(service_date_id) AS last_id FROM events WHERE service_date_id <= 20221231 GROUP BY ALL),
+state AS (
+  SELECT c.car_id, t.service_type_id, CASE t.service_type_name WHEN 'tire change' THEN 'Tire change' WHEN 'oil service' THEN 'Oil service' ELSE t.service_type_name END AS service_type_name, last_id
+  FROM dim_car c CROSS JOIN dim_service_type t LEFT JOIN last l ON l.car_id = c.car_id AND l.service_type_id = t.service_type_id)
+SELECT s.car_id, service_type_id, service_type_name, last_id AS last_service_date_id,
+       DATE '2022-12-31' - CAST(strptime(CAST(last_id AS VARCHAR), '%Y%m%d') AS DATE) AS days_since, count(d.date_id) AS rented_days_since
+FROM state s LEFT JOIN car_days d ON d.car_id = s.car_id AND d.date_id > coalesce(last_id, 0) AND d.date_id <= 20221231
+GROUP BY ALL"""
+
+SUGGEST_RECODES_SQL = f"""WITH {CLEAN_CAR_CTE},
+names AS (
+  SELECT 'producer' AS column_name, producer AS value FROM clean_cars UNION ALL SELECT 'model', model FROM clean_cars
+  UNION ALL SELECT 'fuel_type', fuel_type FROM clean_cars),
+counted AS (SELECT column_name, value, count(*) AS cars, replace(lower(value), chr(160), '') AS plain FROM names WHERE value IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT a.column_name, a.value, a.cars, b.value AS suggestion, b.cars AS suggestion_cars, CAST(levenshtein(a.plain, b.plain) AS INT) AS edits
+  FROM counted a JOIN counted b ON a.column_name = b.column_name AND a.cars < b.cars
+  WHERE a.plain = b.plain OR (least(length(a.plain), length(b.plain)) >= 5 AND levenshtein(a.plain, b.plain) <= 2))
+SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY column_name, value ORDER BY edits, suggestion_cars DESC, suggestion) = 1"""

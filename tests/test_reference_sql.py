@@ -73,6 +73,9 @@ CASES = {
     "payment_terms": (jobs.payment_terms, sql.PAYMENT_TERMS_SQL, False),
     "service_once_stream": (jobs.service_once_stream, usage_sql.SERVICE_ONCE_SQL, False),
     "unusual_service_costs": (jobs.unusual_service_costs, usage_sql.UNUSUAL_SERVICE_COSTS_SQL, False),
+    "cost_change_drivers": (jobs.cost_change_drivers, usage_sql.COST_CHANGE_DRIVERS_SQL, False),
+    "service_due": (jobs.service_due, usage_sql.SERVICE_DUE_SQL, False),
+    "suggest_recodes": (jobs.suggest_recodes, usage_sql.SUGGEST_RECODES_SQL, False),
     "cost_rollup": (jobs.cost_rollup, usage_sql.COST_ROLLUP_SQL, False),
     "time_to_next_service": (jobs.time_to_next_service, usage_sql.TIME_TO_NEXT_SERVICE_SQL, False),
     "service_during_rental": (jobs.service_during_rental, usage_sql.SERVICE_DURING_RENTAL_SQL, False),

@@ -59,3 +59,10 @@ def test_next_service_of_returned_cars(spark, tables):
         (1, 20220110, 20220120, 20220120, 0, 1, money(5)), (1, 20220115, 20220118, 20220120, 2, 1, money(5)),
         (1, 20220118, 20220203, 20220210, 7, 1, None), (1, 20220204, 20220204, 20220210, 6, 1, None),
         (2, 20220120, 20220122, None, None, 0, None), (3, 20211220, 20220102, None, None, 0, None)]
+
+
+def test_services_due(spark, tables):
+    assert rows(jobs.service_due(spark, tables, day=20220205)) == [
+        (1, 1, "Oil service", 20220120, 16, 15), (1, 2, "Tire change", None, None, 26),
+        (2, 1, "Oil service", 20220120, 16, 2), (2, 2, "Tire change", None, None, 3),
+        (3, 1, "Oil service", None, None, 2), (3, 2, "Tire change", None, None, 2)]
