@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetcost.operators.categories import category_levels as levels_of
 from fleetcost.operators.categories import encode_categories as encode
@@ -254,7 +255,10 @@ def page_car_table(spark: SparkSession, tables_dir: str, sort_column: str = "tot
 
 
 def car_history(spark: SparkSession, tables_dir: str, car_id: int = 1000) -> DataFrame:
-    return cars.car_history(_service(spark, tables_dir), car_id)
+    t = _tables(spark, tables_dir)
+    # Only this car's record is joined, so its events stay where they were read, however many they are.
+    car = t.read("dim_car").where(F.col("car_id") == F.lit(int(car_id)))
+    return cars.car_history(marts.service_events(t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"), car), car_id)
 
 
 def car_lifetime_cost(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Joins of facts to dimensions and of aggregates to each other.
 
-No join here is hinted. Spark broadcasts a side whose measured size is below
-``spark.sql.autoBroadcastJoinThreshold`` and joins larger ones by shuffle, where adaptive
-execution splits the partitions that a hot key fills (a few pool cars carry a large share of all events).
+Only ``attach_cars`` is hinted, because a few pool cars carry a large share of all events. Elsewhere
+Spark broadcasts a side whose measured size is below ``spark.sql.autoBroadcastJoinThreshold`` and joins
+larger ones by shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +13,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A fleet of up to this many cars is sent to every task, which takes some ten megabytes there.
+BROADCAST_CARS = 100_000
+
+
+def attach_cars(rows: DataFrame, cars: DataFrame) -> DataFrame:
+    """Inner-join rows to the columns of their car by ``car_id``.
+
+    The cars are always the side held in memory: all of them if they are few, else a share in each task. The rows
+    stream past them unsorted, so a car with a large share of all rows takes no more memory than any other.
+    """
+    few = cars.count() <= BROADCAST_CARS
+    return rows.join(cars.hint("broadcast" if few else "shuffle_hash"), "car_id")
+
+
 def existence_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Keep fact rows whose key occurs in the dimension; no dimension column is added."""
     return fact.join(dim.select(F.col(dim_key).alias(fact_key)), fact_key, "left_semi")

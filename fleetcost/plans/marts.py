@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.text import (FUEL_TYPE_RECODES, SERVICE_TYPE_RECODES, month_label, recode,
                                       strip_whitespace)
-from fleetcost.operators.joins import existence_join
+from fleetcost.operators.joins import attach_cars, existence_join
 from fleetcost.schemas import CALENDAR_MONTHS_COLUMNS, RENTAL_INCOME_COLUMNS, SERVICE_EVENTS_COLUMNS
 
 
@@ -89,7 +89,7 @@ def service_events(fact_service: DataFrame, dim_calendar: DataFrame, dim_service
     types = dim_service_type.select(
         "service_type_id", recode("service_type_name", SERVICE_TYPE_RECODES).alias("service_type_name"))
     cars = clean_car_dimension(dim_car)
-    joined = facts.join(calendar, "service_date_id").join(types, "service_type_id").join(cars, "car_id")
+    joined = attach_cars(facts.join(calendar, "service_date_id").join(types, "service_type_id"), cars)
     return joined.select(*SERVICE_EVENTS_COLUMNS, *(["service_date_id"] if keep_date else []), *(["service_type_id"] if keep_type else []))
 
 
@@ -119,7 +119,7 @@ def rental_income(fact_rental: DataFrame, dim_calendar: DataFrame, dim_car: Data
         strip_whitespace("model").alias("model"),
         "production_year",
     )
-    joined = existence_join(rentals, dim_calendar, "rental_date_id", "date_id").join(cars, "car_id")
+    joined = attach_cars(existence_join(rentals, dim_calendar, "rental_date_id", "date_id"), cars)
     year = F.year("payment_deadline")
     month = F.month("payment_deadline")
     extra = (["car_id"] if keep_car else []) + (["rental_date_id", "payment_deadline"] if keep_dates else [])
