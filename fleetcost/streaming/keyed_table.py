@@ -25,11 +25,12 @@ BATCH_COLUMN = "batch_id"
 BASE_FOLDER = "_base"
 
 
-def _write_partition(rows: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(rows: DataFrame, path: str, batch_id: int, then_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as partition ``batch_id``, divided further by ``then_by``, in place of what it held."""
     (rows.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
          .write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BATCH_COLUMN)
+         .partitionBy(BATCH_COLUMN, *then_by)
          .parquet(path))
 
 
@@ -53,7 +54,7 @@ def write_key_snapshots(rows: DataFrame, path: str, batch_id: int) -> None:
     already covered by a compaction is skipped."""
     if already_applied(rows.sparkSession, path, batch_id):
         return
-    _write_partition(rows, path, batch_id)
+    write_batch(rows, path, batch_id)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame | None:
@@ -98,7 +99,7 @@ def compact_snapshots(spark: SparkSession, path: str, keys: Sequence[str], out_p
     if base is None:
         return None
     base = int(base)
-    _write_partition(latest_rows(snapshots, keys), out_path, base)
+    write_batch(latest_rows(snapshots, keys), out_path, base)
     (spark.createDataFrame([(base,)], "base_batch_id long").coalesce(1)
           .write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/{BASE_FOLDER}"))
     return base

@@ -18,7 +18,7 @@ from fleetcost.functions.numeric import r_round
 from fleetcost.operators.windows import with_change
 from fleetcost.plans import marts
 from fleetcost.schemas import FACT_RENTAL, FACT_SERVICE, SERVICE_EVENTS_COLUMNS
-from fleetcost.streaming.keyed_table import read_table, write_key_snapshots
+from fleetcost.streaming.keyed_table import BATCH_COLUMN, read_table, write_batch, write_key_snapshots
 
 
 SERVICE_ONCE_COLUMNS = ["service_date_id", "service_type_id", "car_id", "service_cost", "service_type_name", "producer", "model"]
@@ -54,20 +54,33 @@ def service_events_stream(service_stream: DataFrame, dim_calendar: DataFrame, di
     return _trigger(writer, available_now, interval).start(output_path)
 
 
+def _add_new_services(facts: DataFrame, dims: Sequence[DataFrame], table_path: str, batch_id: int) -> None:
+    """Write the facts of one micro-batch that no earlier one brought, as the table's partition ``batch_id``."""
+    spark, year = facts.sparkSession, F.floor(F.col("service_date_id") / 10000).cast("int")
+    # Few facts are copies. Dealt out first, they are compared once, and a car with many facts fills no task.
+    once = facts.select(*FACT_SERVICE.fieldNames()).repartition(*FACT_SERVICE.fieldNames()).distinct()
+    new = marts.service_events(once, *dims, keep_date=True, keep_type=True).select(*SERVICE_ONCE_COLUMNS).withColumn("service_year", year)
+    if batch_id:
+        years = [r[0] for r in facts.select(year).distinct().collect()]  # copies have the same date, so other years are not read
+        key = [F.col(f"new.{c}").eqNullSafe(F.col(f"earlier.{c}")) for c in FACT_SERVICE.fieldNames()]
+        earlier = _services(spark, table_path).where((F.col(BATCH_COLUMN) < batch_id) & F.col("service_year").isin(years))
+        new = new.alias("new").join(earlier.alias("earlier"), key, "left_anti")
+    write_batch(new, table_path, batch_id, ["service_year"])
+
+
 def service_once_stream(service_stream: DataFrame, dim_calendar: DataFrame, dim_service_type: DataFrame,
                         dim_car: DataFrame, output_path: str, checkpoint_path: str,
                         available_now: bool = True, interval: str | None = None) -> StreamingQuery:
     """Append every arriving fact that was not delivered before, joined as in the service mart.
 
     Facts equal in all columns, also in an unknown cost, are one service, however far apart they arrive.
-    That leaves no point at which a fact can be forgotten, so the state holds each distinct fact; keep it
-    on disk with ``spark.sql.streaming.stateStore.providerClass`` set to Spark's RocksDB provider."""
-    facts = service_stream.select("service_date_id", "service_type_id", "car_id", "service_cost").dropDuplicates()
-    mart = marts.service_events(facts, dim_calendar, dim_service_type, dim_car, keep_date=True, keep_type=True)
-    writer = (mart.select(*SERVICE_ONCE_COLUMNS).writeStream.format("parquet")
-                  .option("checkpointLocation", checkpoint_path)
-                  .outputMode("append"))
-    return _trigger(writer, available_now, interval).start(output_path)
+    That leaves no point at which a fact can be forgotten, so the table itself is the state: each micro-batch is
+    compared with what earlier ones wrote. The checkpoint holds the progress; a micro-batch that is run again after
+    a failure replaces its own partition."""
+    dims = (dim_calendar, dim_service_type, dim_car)
+    writer = (service_stream.writeStream.option("checkpointLocation", checkpoint_path)
+                            .foreachBatch(lambda facts, batch_id: _add_new_services(facts, dims, output_path, batch_id)))
+    return _trigger(writer, available_now, interval).start()
 
 
 def _keyed_aggregate_stream(aggregated: DataFrame, table_path: str, checkpoint_path: str,
@@ -147,9 +160,16 @@ def service_mart_table(spark: SparkSession, output_path: str) -> DataFrame:
     return spark.read.parquet(output_path).select(*SERVICE_EVENTS_COLUMNS)
 
 
+def _services(spark: SparkSession, output_path: str) -> DataFrame:
+    """The distinct services with the partitions they are in; a table without any row can be read too."""
+    schema = ("service_date_id int, service_type_id int, car_id long, service_cost decimal(18,2), service_type_name string, "
+              f"producer string, model string, {BATCH_COLUMN} long, service_year int")
+    return spark.read.schema(schema).parquet(output_path)
+
+
 def service_once_table(spark: SparkSession, output_path: str) -> DataFrame:
     """The table of distinct services as committed so far."""
-    return spark.read.parquet(output_path).select(*SERVICE_ONCE_COLUMNS)
+    return _services(spark, output_path).select(*SERVICE_ONCE_COLUMNS)
 
 
 SOURCE_SCHEMAS = {"fact_service": FACT_SERVICE, "fact_rental": FACT_RENTAL}

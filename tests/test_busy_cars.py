@@ -29,3 +29,10 @@ def large_fleet(spark, monkeypatch):
 def test_events_are_not_sorted_by_car_to_meet_their_car(spark, data_root, large_fleet, name):
     plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), "simple")
     assert "SortMergeJoin [car_id" not in plan
+
+
+def test_stream_of_distinct_services_keeps_no_second_copy(spark, data_root, tmp_path):
+    work = str(tmp_path / "work")
+    table = jobs.service_once_stream(spark, f"{data_root}/sf0.001", work)
+    assert table.count() == table.distinct().count() > 0
+    assert not (tmp_path / "work" / "checkpoint" / "state").exists()
