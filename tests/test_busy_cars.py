@@ -36,3 +36,11 @@ def test_stream_of_distinct_services_keeps_no_second_copy(spark, data_root, tmp_
     table = jobs.service_once_stream(spark, f"{data_root}/sf0.001", work)
     assert table.count() == table.distinct().count() > 0
     assert not (tmp_path / "work" / "checkpoint" / "state").exists()
+
+
+
+def test_arriving_events_are_not_sorted_by_car(spark, data_root, large_fleet):
+    t = ParquetTables(spark, f"{data_root}/sf0.001")
+    facts = streams.read_fact_stream(spark, f"{data_root}/sf0.001/fact_service.parque[t]", FACT_SERVICE)
+    plan = plan_text(marts.service_events(facts, t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car")), "simple")
+    assert "ShuffledHashJoin [car_id" in plan and "SortMergeJoin [car_id" not in plan
