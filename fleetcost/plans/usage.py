@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetcost.functions.aggregates import strict_sum
 from fleetcost.functions.numeric import divide, percent_of
 from fleetcost.functions.text import SERVICE_TYPE_RECODES, recode
-from fleetcost.operators.joins import existence_join
+from fleetcost.operators.joins import attach_cars, existence_join
 from fleetcost.plans.marts import clean_car_dimension
 
 
@@ -45,11 +45,12 @@ def rented_spells(rental_periods: DataFrame) -> DataFrame:
     """
     longest = (rental_periods.where("return_date_id >= rental_date_id")
                .groupBy("car_id", F.col("rental_date_id").alias("first_day")).agg(F.max("return_date_id").alias("last_day")))
+    # A spell starts after all earlier rentals are back, so what they reached is the end of the spell before.
     in_order = Window.partitionBy("car_id").orderBy("first_day")
     reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    is_new = F.when(F.col("first_day") <= reached, 0).otherwise(1)
-    return (longest.withColumn("is_new", is_new).withColumn("spell", F.sum("is_new").over(in_order))
-            .groupBy("car_id", "spell").agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")).drop("spell"))
+    starts = (longest.withColumn("reached", reached).withColumn("latest", F.max("last_day").over(Window.partitionBy("car_id")))
+              .where("reached IS NULL OR first_day > reached"))
+    return starts.select("car_id", "first_day", F.coalesce(F.lead("reached").over(in_order), "latest").alias("last_day"))
 
 
 def service_during_rental(service_with_dates: DataFrame, rental_periods: DataFrame, dim_calendar: DataFrame) -> DataFrame:
@@ -116,7 +117,7 @@ def peak_cars_out(rental_periods: DataFrame, dim_calendar: DataFrame, dim_car: D
     row per day, however many cars there are.
     """
     cars = clean_car_dimension(dim_car).select("car_id", "producer")
-    spells = rented_spells(rental_periods).join(cars, "car_id")
+    spells = attach_cars(rented_spells(rental_periods), cars)
     changes = F.explode(F.array(F.struct(F.col("first_day").alias("day"), F.lit(1).alias("change")),
                                 F.struct((F.col("last_day") + 1).alias("day"), F.lit(-1).alias("change"))))
     by_day = spells.select("producer", changes.alias("c")).groupBy("producer", "c.day").agg(F.sum("c.change").alias("change"))
