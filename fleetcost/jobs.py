@@ -302,7 +302,8 @@ def payment_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_to_next_service(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long cars of each model go until their next service, those still waiting included."""
-    return cars.time_to_next_service(_dated_service(spark, tables_dir), _tables(spark, tables_dir).read("dim_calendar"))
+    t = _tables(spark, tables_dir)
+    return cars.time_to_next_service(_dated_service(spark, tables_dir), t.read("dim_calendar"), t.read("dim_car"))
 
 
 # --- controlling ---------------------------------------------------------------------------------

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.aggregates import strict_sum, thousands
 from fleetcost.functions.text import paste
+from fleetcost.operators.joins import attach_cars
 from fleetcost.operators.ordering import top_k, top_k_per_group
 from fleetcost.operators.presentation import page_rows, search_rows
 from fleetcost.plans.marts import clean_car_dimension
@@ -179,7 +180,7 @@ def car_margin(service: DataFrame, income_with_cars: DataFrame) -> DataFrame:
     )
 
 
-def time_to_next_service(service_with_dates: DataFrame, dim_calendar: DataFrame) -> DataFrame:
+def time_to_next_service(service_with_dates: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame) -> DataFrame:
     """How long cars of each model go between services of one type, from completed and still open intervals.
 
     Each day with a service starts an interval, which lasts until the car's next such day or stays open until
@@ -188,15 +189,17 @@ def time_to_next_service(service_with_dates: DataFrame, dim_calendar: DataFrame)
     completed of all that lasted so long. ``median_days`` is when half are over (NULL if never),
     ``waiting_after_year`` the share still waiting after 365 days.
 
-    Intervals are counted per length first, so the windows run over at most one row per calendar day.
+    Intervals are counted per length first, so the windows run over at most one row per calendar day. The cars'
+    names join only then, so the many days are compared and sorted without them.
     """
     day = lambda c: F.to_date(c.cast("string"), "yyyyMMdd")
     keys = ["service_type_name", "producer", "model"]
     last = dim_calendar.agg(F.max("date_id")).first()[0]
     order = Window.partitionBy("car_id", "service_type_name").orderBy("service_date_id")
-    days = service_with_dates.select("car_id", *keys, "service_date_id").distinct().withColumn("next", F.lead("service_date_id").over(order))
+    days = service_with_dates.select("car_id", "service_type_name", "service_date_id").distinct().withColumn("next", F.lead("service_date_id").over(order))
     length = F.datediff(day(F.coalesce("next", F.lit(last))), day(F.col("service_date_id")))
-    lengths = days.groupBy(*keys, length.alias("days")).agg(F.count("next").alias("completed"), F.count(F.lit(1)).alias("n"))
+    names = clean_car_dimension(dim_car).select("car_id", "producer", "model").distinct()
+    lengths = attach_cars(days, names).groupBy(*keys, length.alias("days")).agg(F.count("next").alias("completed"), F.count(F.lit(1)).alias("n"))
     as_long = F.sum("n").over(Window.partitionBy(*keys).orderBy(F.desc("days")))
     waiting = F.product("stay").over(Window.partitionBy(*keys).orderBy("days"))
     shares = lengths.withColumn("stay", 1 - F.col("completed") / as_long).withColumn("waiting", waiting)

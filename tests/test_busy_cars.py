@@ -48,3 +48,9 @@ def test_arriving_events_are_not_sorted_by_car(spark, data_root, large_fleet):
     facts = streams.read_fact_stream(spark, f"{data_root}/sf0.001/fact_service.parque[t]", FACT_SERVICE)
     plan = plan_text(marts.service_events(facts, t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car")), "simple")
     assert "ShuffledHashJoin [car_id" in plan and "SortMergeJoin [car_id" not in plan
+
+
+def test_service_intervals_are_sorted_without_names(spark, data_root, large_fleet):
+    plan = plan_text(jobs.time_to_next_service(spark, f"{data_root}/sf0.001"), "simple")
+    distinct = [line for line in plan.splitlines() if "HashAggregate(keys=[car_id" in line and "service_date_id" in line]
+    assert distinct and not any("producer" in line for line in distinct)
