@@ -55,3 +55,8 @@ def test_service_intervals_are_sorted_without_names(spark, data_root, large_flee
     plan = plan_text(jobs.time_to_next_service(spark, f"{data_root}/sf0.001"), "simple")
     distinct = [line for line in plan.splitlines() if "HashAggregate(keys=[car_id" in line and "service_date_id" in line]
     assert distinct and not any("producer" in line for line in distinct)
+
+
+def test_margin_sorts_only_totals_by_car(spark, data_root, large_fleet):
+    plan = plan_text(jobs.car_margin(spark, f"{data_root}/sf0.001"), "simple")
+    assert plan.count("SortMergeJoin [car_id") == 1  # of cost and income per car and year
