@@ -30,6 +30,7 @@ def large_fleet(spark, monkeypatch):
     "peak_cars_out",
     "cost_by_car_age",
     "cost_by_car",
+    "car_lifetime_cost",
 ])
 def test_events_are_not_sorted_by_car_to_meet_their_car(spark, data_root, large_fleet, name):
     plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.001"), "simple")
