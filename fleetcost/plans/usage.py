@@ -2,7 +2,7 @@
 
 Date ids are ``yyyymmdd`` integers, so days compare as numbers. A car's rentals often overlap; they are
 merged into spells that share no day before anything is counted. All windows run over at most one row
-per car and day, since rentals and services of a day are grouped first: a pool car with a large share of
+per car and day, or one for each different rental, since equal rows are grouped first: a pool car with a large share of
 all rentals is no heavier than any other car that is out every day.
 """
 
@@ -138,19 +138,20 @@ def peak_cars_out(rental_periods: DataFrame, dim_calendar: DataFrame, dim_car: D
 def next_service_after_rental(service_with_dates: DataFrame, rental_periods: DataFrame, dim_calendar: DataFrame, dim_car: DataFrame) -> DataFrame:
     """For each distinct rental that came back: the car's next day with service, from the return day on, with the
     days until then and that day's events and exact cost. A car never serviced again has 0 events, the rest NULL."""
-    rentals = rental_periods.where("return_date_id >= rental_date_id").select("car_id", "rental_date_id", "return_date_id").distinct()
-    rentals = existence_join(existence_join(rentals, dim_calendar, "return_date_id", "date_id"), dim_car, "car_id", "car_id")
+    known = existence_join(rental_periods.where("return_date_id >= rental_date_id"), dim_calendar, "return_date_id", "date_id")
+    # Rentals meet their car first: both tables are then dealt out by car once, and all further steps stay where they are.
+    rentals = attach_cars(known, dim_car.select("car_id")).select("car_id", F.col("return_date_id").alias("day"), "rental_date_id").distinct()
     service = _service_by_day(service_with_dates).select("car_id", F.col("service_date_id").alias("day"), F.struct(
         F.col("service_date_id").alias("day"), "n", F.when(F.col("known") == F.col("n"), F.col("cost")).alias("cost")).alias("service"))
-    returns = rentals.select("car_id", F.col("return_date_id").alias("day")).distinct().withColumn("service", F.lit(None).cast(service.schema["service"].dataType))
     # Backwards in time, so that the service met last is the next one; those of the return day come before the return.
     backwards = Window.partitionBy("car_id").orderBy(F.desc("day"), F.asc_nulls_last("service.day"))
-    following = (service.unionByName(returns).withColumn("next", F.last("service", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
-                 .where("service IS NULL").select("car_id", F.col("day").alias("return_date_id"), "next"))
+    following = (service.unionByName(rentals, allowMissingColumns=True)
+                 .withColumn("next", F.last("service", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+                 .where("service IS NULL"))
     date = lambda c: F.to_date(F.col(c).cast("string"), "yyyyMMdd")
-    return rentals.join(following, ["car_id", "return_date_id"]).select(
-        "car_id", "rental_date_id", "return_date_id", F.col("next.day").alias("next_service_date_id"),
-        F.datediff(date("next.day"), date("return_date_id")).alias("days_between"),
+    return following.select(
+        "car_id", "rental_date_id", F.col("day").alias("return_date_id"), F.col("next.day").alias("next_service_date_id"),
+        F.datediff(date("next.day"), date("day")).alias("days_between"),
         F.coalesce("next.n", F.lit(0)).cast("long").alias("service_cnt"), F.col("next.cost").cast("decimal(28,2)").alias("service_cost"))
 
 

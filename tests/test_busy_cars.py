@@ -61,3 +61,9 @@ def test_service_intervals_are_sorted_without_names(spark, data_root, large_flee
 def test_margin_sorts_only_totals_by_car(spark, data_root, large_fleet):
     plan = plan_text(jobs.car_margin(spark, f"{data_root}/sf0.001"), "simple")
     assert plan.count("SortMergeJoin [car_id") == 1  # of cost and income per car and year
+
+
+def test_rentals_and_services_are_dealt_out_by_car_once(spark, data_root, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_CARS", 0, raising=False)
+    plan = plan_text(jobs.next_service_after_rental(spark, f"{data_root}/sf0.001"), "simple")
+    assert plan.count("Exchange hashpartitioning(") == 4  # services, rentals, and the cars for each of them
