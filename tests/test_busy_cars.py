@@ -6,7 +6,7 @@ import pytest
 
 from fleetcost import jobs
 from fleetcost.operators import joins
-from fleetcost.plans import marts
+from fleetcost.plans import marts, upserts
 from fleetcost.schemas import FACT_SERVICE
 from fleetcost.sources.tables import ParquetTables
 from fleetcost.streaming import service_streams as streams
@@ -67,3 +67,11 @@ def test_rentals_and_services_are_dealt_out_by_car_once(spark, data_root, monkey
     monkeypatch.setattr(joins, "BROADCAST_CARS", 0, raising=False)
     plan = plan_text(jobs.next_service_after_rental(spark, f"{data_root}/sf0.001"), "simple")
     assert plan.count("Exchange hashpartitioning(") == 4  # services, rentals, and the cars for each of them
+
+
+def test_merged_batches_are_not_sorted_by_car(spark, data_root, large_fleet, monkeypatch):
+    t = ParquetTables(spark, f"{data_root}/sf0.001")
+    written = []
+    monkeypatch.setattr(upserts, "write_key_snapshots", lambda rows, path, batch_id: written.append(rows))
+    upserts.merge_car_costs(spark, t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car"), "/nowhere/costs", 0)
+    assert "SortMergeJoin [car_id" not in plan_text(written[0], "simple")
