@@ -27,6 +27,15 @@ def attach_cars(rows: DataFrame, cars: DataFrame) -> DataFrame:
     return rows.join(cars.hint("broadcast" if few else "shuffle_hash"), "car_id")
 
 
+def deal_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows with equal keys together, in as many parts as the session's shuffles have.
+
+    Spark merges small parts of other shuffles until a task has much to sort. These stay apart, so what a task
+    sorts is a fixed share of the rows.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def existence_join(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Keep fact rows whose key occurs in the dimension; no dimension column is added."""
     return fact.join(dim.select(F.col(dim_key).alias(fact_key)), fact_key, "left_semi")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetcost.functions.aggregates import strict_sum, thousands
 from fleetcost.functions.text import paste
-from fleetcost.operators.joins import attach_cars
+from fleetcost.operators.joins import attach_cars, deal_out
 from fleetcost.operators.ordering import top_k, top_k_per_group
 from fleetcost.operators.presentation import page_rows, search_rows
 from fleetcost.plans.marts import clean_car_dimension
@@ -151,20 +151,20 @@ def car_margin(service: DataFrame, income_with_cars: DataFrame) -> DataFrame:
 
     A car-year with events but no rentals has income 0 and the reverse cost 0; an unknown
     cost or amount makes its figure and the margin NULL. Both facts are aggregated per car
-    and year before the full outer join, so the join pairs car-sized tables.
+    and year before the full outer join, so the join pairs car-sized tables. A car's names are
+    grouped by, not picked from its events, because Spark sorts all events to pick a text.
     """
-    cost = service.groupBy("car_id", "calendar_year").agg(
-        F.first("producer").alias("_s_producer"), F.first("model").alias("_s_model"),
+    cost = service.groupBy("car_id", "calendar_year", F.col("producer").alias("_s_producer"), F.col("model").alias("_s_model")).agg(
         strict_sum("service_cost").cast("decimal(28,2)").alias("_cost"),
         F.count(F.lit(1)).alias("services"),
     )
     income = (income_with_cars.where(F.col("payment_year").isNotNull())
-              .groupBy("car_id", F.col("payment_year").alias("calendar_year")).agg(
-                  F.first("producer").alias("_r_producer"), F.first("model").alias("_r_model"),
+              .groupBy("car_id", F.col("payment_year").alias("calendar_year"), F.col("producer").alias("_r_producer"), F.col("model").alias("_r_model")).agg(
                   strict_sum("rental_amount").cast("decimal(28,2)").alias("_income"),
                   F.count(F.lit(1)).alias("rentals"),
               ))
-    joined = cost.join(income, ["car_id", "calendar_year"], "full")
+    keys = ["car_id", "calendar_year"]
+    joined = deal_out(cost, *keys).join(deal_out(income, *keys), keys, "full")
     zero = F.lit(0).cast("decimal(28,2)")
     service_cost = F.when(F.col("services").isNull(), zero).otherwise(F.col("_cost"))
     rental_income = F.when(F.col("rentals").isNull(), zero).otherwise(F.col("_income"))

@@ -75,3 +75,9 @@ def test_merged_batches_are_not_sorted_by_car(spark, data_root, large_fleet, mon
     monkeypatch.setattr(upserts, "write_key_snapshots", lambda rows, path, batch_id: written.append(rows))
     upserts.merge_car_costs(spark, t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car"), "/nowhere/costs", 0)
     assert "SortMergeJoin [car_id" not in plan_text(written[0], "simple")
+
+
+def test_margin_adds_up_events_unsorted(spark, data_root, large_fleet):
+    plan = plan_text(jobs.car_margin(spark, f"{data_root}/sf0.001"), "simple")
+    assert "SortAggregate" not in plan
+    assert plan.count("REPARTITION_BY_NUM") == 2  # totals of costs and of incomes, in parts that stay small
