@@ -1,8 +1,8 @@
 """Joins of facts to dimensions and of aggregates to each other.
 
-Only ``attach_cars`` is hinted, because a few pool cars carry a large share of all events. Elsewhere
-Spark broadcasts a side whose measured size is below ``spark.sql.autoBroadcastJoinThreshold`` and joins
-larger ones by shuffle.
+``attach_cars`` is hinted, because a few pool cars carry a large share of all events, and so is the merge
+of new car costs into earlier ones (see ``plans.upserts``). Elsewhere Spark broadcasts a side whose
+measured size is below ``spark.sql.autoBroadcastJoinThreshold`` and joins larger ones by shuffle.
 """
 
 from __future__ import annotations

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from fleetcost.functions.text import paste
 from fleetcost.plans import marts
 from fleetcost.plans.cars import CAR_COST_COLUMNS, CAR_KEYS
-from fleetcost.streaming.keyed_table import (already_applied, compact_snapshots, latest_rows, read_snapshots,
-                                             read_table, write_key_snapshots)
+from fleetcost.streaming.keyed_table import (BATCH_COLUMN, already_applied, compact_snapshots, latest_rows,
+                                             read_snapshots, read_table, write_key_snapshots)
 
 CAR_COST_KEYS = ["car_id", "calendar_year"]
 _CAR_ATTRIBUTES = [c for c in CAR_KEYS if c not in CAR_COST_KEYS]
@@ -33,8 +33,8 @@ def merge_car_costs(spark: SparkSession, fact_batch: DataFrame, dim_calendar: Da
     if already_applied(spark, table_path, batch_id):
         return
     events = marts.service_events(fact_batch, dim_calendar, dim_service_type, dim_car)
-    contribution = events.groupBy(*CAR_COST_KEYS).agg(
-        *[F.max(c).alias(c) for c in _CAR_ATTRIBUTES],
+    # Grouping by the car's texts too makes no more groups; to pick one of them Spark would sort all events.
+    contribution = events.groupBy(*CAR_COST_KEYS, *_CAR_ATTRIBUTES).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count("service_cost").alias("_known"),
         F.sum("service_cost").cast("decimal(28,2)").alias("_sum"),
@@ -43,9 +43,11 @@ def merge_car_costs(spark: SparkSession, fact_batch: DataFrame, dim_calendar: Da
     if snapshots is None:
         merged = contribution
     else:
-        previous = latest_rows(snapshots, CAR_COST_KEYS, before=batch_id).select(
-            *CAR_COST_KEYS, *[F.col(c).alias(f"_prev{c}") for c in ["_rows", "_known", "_sum"]])
-        joined = contribution.join(previous, CAR_COST_KEYS, "left")
+        sums = ["_rows", "_known", "_sum"]
+        previous = latest_rows(snapshots.select(*CAR_COST_KEYS, BATCH_COLUMN, *sums), CAR_COST_KEYS, before=batch_id).select(
+            *CAR_COST_KEYS, *[F.col(c).alias(f"_prev{c}") for c in sums])
+        # By their packed files Spark takes many totals for few and would send them all to every task.
+        joined = contribution.join(previous.hint("merge"), CAR_COST_KEYS, "left")
         merged = joined.select(
             *CAR_COST_KEYS, *_CAR_ATTRIBUTES,
             (F.col("_rows") + F.coalesce(F.col("_prev_rows"), F.lit(0))).alias("_rows"),

@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from fleetcost.operators.joins import deal_out
+
 BATCH_COLUMN = "batch_id"
 BASE_FOLDER = "_base"
 
@@ -70,11 +72,12 @@ def read_snapshots(spark: SparkSession, path: str) -> DataFrame | None:
 def latest_rows(snapshots: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
     """Per key, the row of the highest ``batch_id`` (optionally only among ids < ``before``).
 
-    NULL keys form their own key. The reduction is a map-side-combined aggregation."""
+    NULL keys form their own key. The rows are dealt out by key before they are compared: an update
+    has a key once, so there is next to nothing to combine where they are read."""
     if before is not None:
         snapshots = snapshots.where(F.col(BATCH_COLUMN) < F.lit(int(before)))
     values = [c for c in snapshots.columns if c not in set(keys) | {BATCH_COLUMN}]
-    latest = snapshots.groupBy(*keys).agg(
+    latest = deal_out(snapshots, *keys).groupBy(*keys).agg(
         F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH_COLUMN)).alias("_latest"))
     return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 

@@ -10,6 +10,7 @@ from fleetcost.plans import marts, upserts
 from fleetcost.schemas import FACT_SERVICE
 from fleetcost.sources.tables import ParquetTables
 from fleetcost.streaming import service_streams as streams
+from fleetcost.streaming.keyed_table import latest_rows
 from tests.frames import plan_text
 
 
@@ -81,3 +82,19 @@ def test_margin_adds_up_events_unsorted(spark, data_root, large_fleet):
     plan = plan_text(jobs.car_margin(spark, f"{data_root}/sf0.001"), "simple")
     assert "SortAggregate" not in plan
     assert plan.count("REPARTITION_BY_NUM") == 2  # totals of costs and of incomes, in parts that stay small
+
+
+def test_merged_batches_add_up_events_unsorted(spark, data_root, large_fleet, monkeypatch):
+    t = ParquetTables(spark, f"{data_root}/sf0.001")
+    written = []
+    monkeypatch.setattr(upserts, "write_key_snapshots", lambda rows, path, batch_id: written.append(rows))
+    upserts.merge_car_costs(spark, t.read("fact_service"), t.read("dim_calendar"), t.read("dim_service_type"), t.read("dim_car"), "/nowhere/costs", 0)
+    assert "SortAggregate" not in plan_text(written[0], "simple")
+
+
+def test_snapshots_are_dealt_out_before_they_are_sorted(spark):
+    rows = spark.createDataFrame([(1, "old", 0), (1, "new", 1), (2, "only", 0)], "car_id long, model string, batch_id long")
+    latest = latest_rows(rows, ["car_id"])
+    plan = plan_text(latest, "simple")
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 1
+    assert sorted(map(tuple, latest.collect())) == [(1, "new"), (2, "only")]
